@@ -92,38 +92,40 @@ def rebar(bars: DataFrame, source: str, target: str, *,
             .select(*keys, "datetime", *OHLCV))
 
 
-# Each interval is built from the coarsest already-built interval that nests
-# in it, so every step aggregates already-reduced bars.
-_BUILD_FROM = {
-    "3": "1", "5": "1", "15": "5", "30": "15", "45": "15", "1H": "30",
-    "2H": "1H", "3H": "1H", "4H": "2H", "1D": "4H", "1W": "1D", "1M": "1D",
-}
+def rebar_many(bars: DataFrame, source: str, targets: Iterable[str], *,
+               group_cols: Iterable[str] = ("symbol",)) -> DataFrame:
+    """Resample bars of interval ``source`` into several coarser intervals at once.
+
+    Each source bar is tagged with its bucket in every target (an explode of
+    one row per target) and a single aggregation builds all of them, so the
+    whole set costs one shuffle, with map-side partial aggregation.
+    """
+    keys = list(group_cols)
+    targets = [check_code(t) for t in targets]
+    for t in targets:
+        if not nests_in(source, t):
+            raise ValueError(f"interval {source!r} does not nest in {t!r}")
+    tags = F.array(*[F.struct(F.lit(t).alias("code"), bucket_start(F.col("datetime"), t).alias("start"))
+                     for t in targets])
+    tagged = bars.select(*keys, "datetime", *OHLCV, F.explode(tags).alias("_tag"))
+    return (tagged.groupBy(F.col("_tag.code").alias("interval_code"), *keys,
+                           F.col("_tag.start").alias("_bucket"))
+            .agg(*_rebar_aggs())
+            .select("interval_code", *keys, F.col("_bucket").alias("datetime"), *OHLCV))
 
 
 def resample_all(ticks: DataFrame, intervals: Iterable[str] = INTERVAL_CODES, *,
                  group_cols: Iterable[str] = ("symbol",)) -> DataFrame:
     """Bars at several intervals, tagged with ``interval_code``.
 
-    One-minute bars are aggregated from the trades once; each coarser interval
-    is re-aggregated from a finer one. Within one plan the shared
-    sub-aggregations are computed once and their shuffles reused.
+    One-minute bars are aggregated from the trades once, then every
+    requested interval is built from them in one more aggregation
+    (:func:`rebar_many`): two shuffles of the trades' size, whatever the
+    number of intervals.
     """
     keys = list(group_cols)
-    wanted = [check_code(c) for c in intervals]
-    built: dict[str, DataFrame] = {"1": resample_ticks(ticks, "1", group_cols=keys)}
-
-    def get(code: str) -> DataFrame:
-        if code not in built:
-            source = _BUILD_FROM[code]
-            built[code] = rebar(get(source), source, code, group_cols=keys)
-        return built[code]
-
-    parts = [get(c).select(F.lit(c).alias("interval_code"), *keys, "datetime", *OHLCV)
-             for c in wanted]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    minute = resample_ticks(ticks, "1", group_cols=keys)
+    return rebar_many(minute, "1", intervals, group_cols=keys)
 
 
 def latest_bars(bars: DataFrame, n_bars: int = 10, *, key: str = "symbol") -> DataFrame:

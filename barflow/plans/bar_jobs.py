@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.intervals import FIXED_MINUTES, INTERVAL_CODES
 from barflow.operators.archive_rows import monthly_manifest as month_manifest
-from barflow.operators.bars import dedupe_trades, latest_bars as newest_bars, rebar, resample_all, resample_ticks
+from barflow.operators.bars import dedupe_trades, latest_bars as newest_bars, rebar_many, resample_all, resample_ticks
 from barflow.schemas import BAR_COLUMNS, OHLCV
 from barflow.sources.tables import read_table
 
@@ -39,12 +39,7 @@ def bars_all_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebar_from_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute bars re-aggregated into 5 and 15 minutes, 1 hour, 1 day, 1 week and 1 month."""
     minute = resample_ticks(trades(spark, tables_dir), "1")
-    parts = [rebar(minute, "1", code).select(F.lit(code).alias("interval_code"), *BAR_COLUMNS)
-             for code in REBAR_TARGETS]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return rebar_many(minute, "1", REBAR_TARGETS)
 
 
 def monthly_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
