@@ -23,13 +23,19 @@ from barflow.functions.times import order_key
 from barflow.schemas import BAR_COLUMNS, OHLCV
 
 
-def dedupe_trades(ticks: DataFrame) -> DataFrame:
-    """One row per ``trade_id``; re-delivered prints are exact copies.
+TRADE_COLUMNS = ("trade_id", "symbol", "ts", "seq", "price", "size")
 
-    This is the one full shuffle of the trades, keyed by ``trade_id``, which
-    spreads evenly whatever the symbol skew.
+
+def dedupe_trades(ticks: DataFrame, columns: Iterable[str] = TRADE_COLUMNS) -> DataFrame:
+    """One row per ``trade_id``, keeping ``columns``; re-delivered prints are exact copies.
+
+    Because copies are identical, a ``distinct`` over the kept columns removes
+    them: a hash aggregation with map-side partial de-duplication (keying on
+    ``trade_id`` alone would need ``first()`` over strings, which plans as a
+    sort of the whole table). The shuffle hashes whole rows, so it spreads
+    evenly whatever the symbol skew, and unused columns are pruned at the scan.
     """
-    return ticks.dropDuplicates(["trade_id"])
+    return ticks.select(*columns).distinct()
 
 
 def _tick_bar_aggs(price: Column, size: Column, key: Column) -> list[Column]:

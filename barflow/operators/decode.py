@@ -31,8 +31,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(request_id, seq)``; repeated rows are exact copies."""
-    return messages.dropDuplicates(["request_id", "seq"])
+    """One row per ``(request_id, seq)``; repeated rows are exact copies.
+
+    ``distinct`` keeps the de-duplication hash-based (no sort of the payloads).
+    """
+    return messages.distinct()
 
 
 def split_frames(messages: DataFrame) -> DataFrame:

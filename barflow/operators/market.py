@@ -1,6 +1,6 @@
 """Trading sessions, stock splits and continuous futures.
 
-The reference tables here (calendars, split intervals, contract schedules)
+The lookup tables here (calendars, split intervals, contract schedules)
 are small next to the trades. They are broadcast only after a bounded row
 count proves them small (:func:`barflow.session.bounded_broadcast`);
 otherwise the join shuffles on the symbol and adaptive execution splits the
@@ -19,7 +19,7 @@ from barflow.functions.symbols import exchange_of
 from barflow.functions.times import minute_of_day
 from barflow.session import bounded_broadcast
 
-# Upper bound on rows of a reference table that may be broadcast.
+# Upper bound on rows of a lookup table that may be broadcast.
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -27,7 +27,7 @@ def session_hours(calendars: DataFrame, session: str) -> DataFrame:
     """``exchange, open_minute, close_minute`` of one session, one row per exchange."""
     return (calendars.filter(F.col("session") == session)
             .select("exchange", "open_minute", "close_minute")
-            .dropDuplicates(["exchange"]))
+            .distinct())
 
 
 def in_session(minute: Column, open_minute: Column, close_minute: Column) -> Column:
@@ -109,7 +109,7 @@ def adjust_splits(ticks: DataFrame, splits: DataFrame,
 def ranked_contracts(contracts: DataFrame) -> DataFrame:
     """Contracts numbered ``_i`` = 1, 2, ... per root by (expiry, contract_symbol)."""
     w = Window.partitionBy("root").orderBy("expiry", "contract_symbol")
-    return (contracts.select("root", "contract_symbol", "expiry").dropDuplicates(["contract_symbol"])
+    return (contracts.select("root", "contract_symbol", "expiry").distinct()
             .withColumn("_i", F.row_number().over(w)))
 
 

@@ -213,7 +213,7 @@ def download_archive_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB dialect).
 
 _LINES = """
 WITH h AS (SELECT file_name, string_split(line, ',') AS header FROM history_lines WHERE line_no = 0),

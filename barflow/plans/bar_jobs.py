@@ -63,7 +63,7 @@ def latest_daily_archive_manifest(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the tables registered under their own names.
+# The same results stated in SQL (DuckDB dialect), over the tables registered under their own names.
 
 TRADES_SQL = """
 SELECT trade_id, any_value(symbol) AS symbol, any_value(ts) AS ts, any_value(seq) AS seq,

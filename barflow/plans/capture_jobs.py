@@ -101,8 +101,7 @@ def write_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _exchange_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    zones = (read_table(spark, tables_dir, "calendars").select(F.col("exchange").alias("_ex"), "tz")
-             .dropDuplicates(["_ex"]))
+    zones = read_table(spark, tables_dir, "calendars").select(F.col("exchange").alias("_ex"), "tz").distinct()
     return bounded_broadcast(zones, 100_000)
 
 

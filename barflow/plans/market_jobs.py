@@ -97,7 +97,7 @@ def latest_1500_adjusted_daily(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB dialect).
 
 def session_ticks_sql(session: str) -> str:
     return f"""

@@ -13,7 +13,7 @@
 
 Discovery reads the archive once as text to find the distinct headers and
 then types each column with one aggregation per header group. Only metadata
-(headers, partition names, column types) reaches the driver.
+(headers, partition names, column types) reaches the Spark driver.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Bar jobs against reference SQL, plus the laws bars must obey."""
+"""Bar jobs against their SQL statements, plus the laws bars must obey."""
 
 from __future__ import annotations
 
@@ -78,7 +78,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = bar_jobs.bars_daily(spark, sf001)
     ticks = bar_jobs.trades(spark, sf001).repartition(13, "seq")
     b = resample_ticks(ticks, "1D").select(*a.columns)
-    assert sorted(a.collect()) == sorted(b.collect())
+    left, right = sorted(a.collect()), sorted(b.collect())
+    assert len(left) == len(right)
+    for x, y in zip(left, right):
+        # Sums of fractional sizes may differ in the last bit with the summation order.
+        assert tuple(x)[:-1] == tuple(y)[:-1]
+        assert x.volume == pytest.approx(y.volume, rel=1e-9)
 
 
 def test_latest_bars_counts_bars_not_days(spark):
