@@ -16,7 +16,7 @@ from barflow.operators.decode import decode_history
 from barflow.schemas import OHLCV
 from barflow.session import new_run_dir
 from barflow.sources import catalog, history_files
-from barflow.sources.archive import BAR_DATA, scan_archive, write_monthly_archive as write_archive
+from barflow.sources.archive import scan_archive, write_monthly_archive as write_archive
 from barflow.sources.csv_files import write_request_histories
 from barflow.sources.tables import read_table
 from barflow.plans.bar_jobs import MONTHLY_MANIFEST_SQL

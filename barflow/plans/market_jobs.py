@@ -7,7 +7,6 @@ Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame. The
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow.operators import market
 from barflow.operators.bars import latest_bars, resample_ticks
