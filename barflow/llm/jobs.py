@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.bpe import encode_documents
 from barflow.llm.lines import drop_repeated_chunks
 from barflow.llm.quality import quality
 
@@ -27,3 +28,8 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = drop_repeated_chunks(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_removed_lines", F.length("text").cast("long").alias("n_chars"),
                        F.sha2("text", 256).alias("kept_sha256"))
+
+
+def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again."""
+    return encode_documents(read(spark, tables_dir, "documents"))

@@ -43,16 +43,23 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     ``doc_id`` share its decisions, and a row without one loses nothing.
     """
     docs = docs.drop("n_lines", "n_removed_lines")
+    named = docs.where("doc_id IS NOT NULL")
+    place = F.struct("doc_id", "position")
     placed = (
-        docs.select("doc_id", F.posexplode(chunks(F.col("text"))).alias("position", "chunk"))
+        named.select("doc_id", F.posexplode(chunks(F.col("text"))).alias("position", "chunk"))
         .where(F.contains("chunk", F.lit("\n")))
-        .select("doc_id", "position", "chunk", F.xxhash64("chunk").alias("hash")))
-    place = F.struct("doc_id", "position")
-    repeated = (placed.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("hash", "first"))
-    found = placed.join(repeated, "hash").select("hash", "chunk", place.alias("place"), "first")
+        .select("doc_id", "position", F.xxhash64("chunk").alias("hash")))
+    repeated = placed.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Equal hashes only propose a pair; the bytes decide. Only the text of proposed chunks travels.
+    proposed = (placed.join(repeated, "hash").groupBy(F.col("doc_id").alias("proposed_in"))
+                .agg(F.collect_set(F.struct("position", "hash", "first")).alias("proposed")))
+    found = (
+        named.join(proposed, F.col("doc_id") == F.col("proposed_in"))
+        .select("doc_id", F.explode(let(chunks(F.col("text")), lambda all_chunks: F.transform("proposed", lambda p: F.struct(
+            p["position"].alias("position"), p["hash"].alias("hash"), p["first"].alias("first"),
+            F.get(all_chunks, p["position"]).alias("chunk"))))).alias("p"))
+        .select(F.struct("doc_id", "p.position").alias("place"), "p.hash", "p.first", "p.chunk"))
     kept = found.where("place = first").select("hash", F.col("chunk").alias("kept_chunk")).distinct()
-    # Equal hashes only propose a pair; the bytes decide.
     removed = (found.where("place > first").join(kept, "hash").where("chunk = kept_chunk")
                .groupBy(F.col("place.doc_id").alias("removed_from"))
                .agg(F.collect_set("place.position").alias("removed_chunks")))
@@ -60,12 +67,12 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     whole = F.coalesce("text", F.lit(""))
     left = F.when(F.col("removed_chunks").isNull(), whole).otherwise(F.array_join(
         F.filter(chunks(F.col("text")), lambda _, i: ~F.array_contains("removed_chunks", i)), "\n"))
-    all_removed = F.coalesce(F.size("removed_chunks"), F.lit(0)) > 0
+    whole_rows = docs.where("doc_id IS NULL").withColumn("removed_chunks", F.lit(None).cast("array<int>"))
     return (
-        docs.join(removed, F.col("doc_id") == F.col("removed_from"), "left")
+        named.join(removed, F.col("doc_id") == F.col("removed_from"), "left").drop("removed_from").unionByName(whole_rows)
         .withColumn("left_text", left)
         .withColumn("n_lines", lines(whole).cast("long"))
-        .withColumn("n_removed_lines", F.when(all_removed, F.col("n_lines") - F.when(
-            F.col("left_text") == "", 0).otherwise(lines(F.col("left_text")))).otherwise(0).cast("long"))
+        .withColumn("n_removed_lines", F.when(F.col("removed_chunks").isNull(), 0).otherwise(F.col("n_lines") - F.when(
+            F.col("left_text") == "", 0).otherwise(lines(F.col("left_text")))).cast("long"))
         .select(*[F.col("left_text").alias(c) if c == "text" else F.col(c) for c in docs.columns],
                 "n_lines", "n_removed_lines"))
