@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barflow.llm.bpe import encode_documents
 from barflow.llm.lines import drop_repeated_chunks
 from barflow.llm.quality import quality
+from barflow.llm.substrings import drop_repeated_passages
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +34,9 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
     return encode_documents(read(spark, tables_dir, "documents"))
+
+
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one has."""
+    kept = drop_repeated_passages(read(spark, tables_dir, "documents"), min_words=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
