@@ -13,6 +13,7 @@ from barflow.llm.bpe import encode_documents
 from barflow.llm.lines import drop_repeated_chunks
 from barflow.llm.quality import quality
 from barflow.llm.substrings import drop_repeated_passages
+from barflow.llm.suffixes import drop_repeated_bytes
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +41,9 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 13 words that an earlier one has."""
     kept = drop_repeated_passages(read(spark, tables_dir, "documents"), min_words=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that start elsewhere too."""
+    kept = drop_repeated_bytes(read(spark, tables_dir, "documents"), min_bytes=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

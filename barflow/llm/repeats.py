@@ -106,11 +106,11 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, np.flatnonzero(new), np.cumsum(new) - 1
 
 
-def blocks(ids: np.ndarray, entries: Entries, buckets: int, width: int, known: Entries | None) -> Iterator[dict]:
+def blocks(ids: np.ndarray, entries: Entries, buckets: int, width: int, known: list[np.ndarray]) -> Iterator[dict]:
     """Packed rows of one block of documents: fingerprints by bucket, and places that are settled."""
     doc, position, key = entries
     origin = uuid.uuid4().int >> 65
-    if known is not None and len(known[0]):
+    if known:
         at = ids[known[0]] % buckets
         for bucket in np.unique(at):
             these = at == bucket
@@ -158,11 +158,11 @@ def compared(rows: list[dict], width: int, wanted: int) -> Iterator[dict]:
             yield {"origin": row["origin"], **pack(docs[these], positions[these], bits[these])}
 
 
-def find(docs: DataFrame, fingerprints: Callable[[dict], tuple[np.ndarray, np.ndarray, list]], wanted: int, width: int = 8) -> DataFrame:
+def find(docs: DataFrame, fingerprints: Callable[[dict], tuple], wanted: int, width: int = 8) -> DataFrame:
     """Which places of ``docs`` share their fingerprint with another place.
 
     ``fingerprints`` takes a row and returns ascending positions, their 64-bit
-    fingerprints, and a list of (position, bits) that are settled already and
+    fingerprints, and None or (positions, bits) of places that are settled already and
     passed on. Returns ``found_in`` (the ``doc_id``) and ``found``, a list of packed
     ``positions`` (int32) and ``bits`` (what equals the place: see the constants),
     for places with any of the ``wanted`` bits. ``width`` is the number of bytes of a
@@ -180,8 +180,8 @@ def find(docs: DataFrame, fingerprints: Callable[[dict], tuple[np.ndarray, np.nd
         index = lambda sizes: np.repeat(np.arange(len(parts)), sizes)
         entries = (index([len(p[1]) for p in parts]), np.concatenate([p[1] for p in parts]).astype(np.int64),
                    np.concatenate([p[2] for p in parts]).astype(np.uint64))
-        places = [place for p in parts for place in p[3]]
-        known = (index([len(p[3]) for p in parts]), *np.array(places, np.int64).reshape(-1, 2).T)
+        settled = [(i, *part[3]) for i, part in enumerate(parts) if part[3] is not None]
+        known = [np.concatenate(column) for column in zip(*((np.full(len(at), i), at, bits) for i, at, bits in settled))]
         for row in blocks(ids, entries, buckets, width, known):
             yield pa.RecordBatch.from_pylist([row], packed)
 
@@ -193,9 +193,9 @@ def find(docs: DataFrame, fingerprints: Callable[[dict], tuple[np.ndarray, np.nd
                 if row["doc_id"] is None:
                     continue
                 positions, keys, known = fingerprints(row)
-                if len(positions) or len(known):
+                if len(positions) or known is not None:
                     parts.append((row["doc_id"], positions, keys, known))
-                    held += len(positions) + len(known)
+                    held += len(positions)
                 if held > BLOCK:
                     yield from block(parts)
                     parts, held = [], 0

@@ -56,14 +56,14 @@ def repeated_windows(docs: DataFrame, asked: int) -> DataFrame:
         def fingerprints(row: dict, length: int = length, before: int | None = before) -> tuple:
             marks = word_marks((row["text"] or "").encode()) if before is None or row["found"] else ()
             if len(marks) < asked:
-                return (), (), ()
+                return (), (), None
             picks, keys = chosen(marks, length, asked)
             if before is not None:
                 alive = np.zeros(len(marks), bool)
                 alive[places(row["found"])[0]] = True
                 picks = picks[alive[chosen(marks, before, asked)[0]]]
             picks = np.unique(picks)
-            return picks, keys[picks], ()
+            return picks, keys[picks], None
 
         last = length == asked
         found = find(docs if before is None else with_found(docs, found), fingerprints,
