@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from barflow.llm.bpe import encode_documents
 from barflow.llm.lines import drop_repeated_chunks
+from barflow.llm.neighbours import nearest
+from barflow.llm.packing import pack_documents
 from barflow.llm.quality import quality
 from barflow.llm.substrings import drop_repeated_passages
 from barflow.llm.suffixes import drop_repeated_bytes
@@ -47,3 +49,13 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that start elsewhere too."""
     kept = drop_repeated_bytes(read(spark, tables_dir, "documents"), min_bytes=400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document, tokenized and packed into sequences of 4,096 tokens."""
+    return pack_documents(read(spark, tables_dir, "documents"), capacity=4096)
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
