@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.bpe import encode_documents
+from barflow.llm.jaccard import near_duplicates
 from barflow.llm.lines import drop_repeated_chunks
 from barflow.llm.neighbours import nearest
 from barflow.llm.packing import pack_documents
@@ -59,3 +60,8 @@ def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 per cent of their four-word shingles."""
+    return near_duplicates(read(spark, tables_dir, "documents"), words=4, percent=85)
