@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.bpe import encode_documents
+from barflow.llm.html import extract
 from barflow.llm.jaccard import near_duplicates
 from barflow.llm.lines import drop_repeated_chunks
 from barflow.llm.neighbours import nearest
@@ -65,3 +66,8 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 per cent of their four-word shingles."""
     return near_duplicates(read(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def html_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract(read(spark, tables_dir, "pages"))

@@ -1,12 +1,21 @@
-"""The corpus pipeline: documents in, training sequences out."""
+"""The corpus pipeline: documents in, training sequences out.
+
+Each stage takes ``(spark, docs, tables_dir)`` and works on all that the one before
+kept. All but the last return the columns of ``docs``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.jaccard import near_duplicates
+from barflow.llm.jobs import read
 from barflow.llm.lines import drop_repeated_chunks
+from barflow.llm.packing import pack_documents
 from barflow.llm.quality import quality
+from barflow.llm.suffixes import drop_repeated_bytes
+from barflow.session import new_run_dir
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -19,4 +28,40 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return drop_repeated_chunks(docs).where("text != ''").select(*docs.columns)
 
 
-STAGES = [("quality rules", keep_quality), ("line dedup", drop_lines)]
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document, the one with the smallest id, of each group of near duplicates."""
+    kept = near_duplicates(docs).where("component_id = doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+
+
+def drop_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without the long strings that start elsewhere too; those with nothing left go."""
+    # A removed string can cut a character in two; what is left of it goes as well.
+    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    kept = drop_repeated_bytes(docs).select(F.col("doc_id").alias("kept_id"), whole.alias("kept_text"))
+    return (docs.join(kept, F.col("doc_id") == F.col("kept_id")).where("kept_text != ''")
+            .select(*[F.col("kept_text").alias(name) if name == "text" else F.col(name) for name in docs.columns]))
+
+
+def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Training sequences: every piece of every document with its place."""
+    return pack_documents(docs)
+
+
+STAGES = [
+    ("quality rules", keep_quality),
+    ("line dedup", drop_lines),
+    ("n-gram Jaccard join", drop_near_duplicates),
+    ("suffix-array dedup", drop_passages),
+    ("best-fit packing", pack),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stages over ``documents``; each result is kept as Parquet in the shared folder."""
+    folder = new_run_dir(spark, "corpus")
+    docs = read(spark, tables_dir, "documents")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs
