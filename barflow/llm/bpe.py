@@ -42,7 +42,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.clear()
 
@@ -83,7 +83,7 @@ class Transducer:
             if last is not None and self.follows(lasts[start - 1] if start else before, last):
                 break
         lasts += (last,)
-        # A later token can start no earlier than the longest suffix that begins some token.
+        # A later token can start no earlier than the longest suffix that begins a longer token.
         live = next((i for i in range(len(window)) if window[i:] in self.prefixes), len(window))
         out = ()
         if live:
