@@ -47,8 +47,8 @@ def micros_to_ntz(micros: Column) -> Column:
 
 
 def epoch_to_utc(epoch_seconds: Column) -> Column:
-    """Fractional epoch seconds to UTC wall-clock time, rounded to the microsecond."""
-    return micros_to_ntz(F.round(epoch_seconds * F.lit(1_000_000)).cast("long"))
+    """Fractional epoch seconds to UTC wall-clock time, rounded to the microsecond; null if out of range."""
+    return micros_to_ntz(F.round(epoch_seconds * F.lit(1_000_000)).try_cast("long"))
 
 
 def utc_to_zone(utc_wall: Column, tz: Column) -> Column:

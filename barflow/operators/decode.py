@@ -22,10 +22,14 @@ from barflow.schemas import OHLCV
 FRAME_MARKER = r"~m~[0-9]+~m~"
 TERMINATOR = "series_completed"
 TIMEOUT_SECONDS = 5
-# The series of bars: the first JSON array after this key.
-SERIES_KEY = '"s":'
+# The series of bars: the first JSON array that is the value of a member "s".
+_SERIES_START = r'(?s)"s"\s*:\s*(\[.*)'
 # An empty array, or an array of objects up to the first "}]".
-_SERIES_ARRAY = r"^(\[\]|\[\{.*?\}\])"
+_SERIES_ARRAY = r"^(\[\s*\]|\[\s*\{.*?\}\s*\])"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# The text of p after m, up to the end of the frame or to further members with plain values.
+_PARAMS = (rf'(?s)^\{{\s*"m"\s*:\s*{_STRING}\s*,\s*"p"\s*:\s*(.*?)'
+           rf'(?:\s*,\s*{_STRING}\s*:\s*(?:{_STRING}|[^\s,"\[\]{{}}]+))*\s*\}}$')
 ELEMENT_SCHEMA = "array<struct<i:long,v:array<string>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -43,23 +47,21 @@ def split_frames(messages: DataFrame) -> DataFrame:
 
     ``frame_pos`` counts all frames of the payload (heartbeats included);
     frames whose body is not a JSON object with a string member ``m`` give no
-    row. ``params`` is the text of ``p`` as sent (null when absent).
+    row. ``params`` is the JSON text of ``p`` (null when absent), as sent for the
+    feed's own member order, else written anew.
     """
     pieces = dedupe_messages(messages).select(
         "request_id", "seq", F.posexplode(F.split(F.col("payload"), FRAME_MARKER)).alias("_pos", "body"))
     frames = pieces.filter(F.col("_pos") >= 1).withColumn("frame_pos", (F.col("_pos") - 1).cast("int"))
     body = F.trim(F.col("body"))
     parsed = F.from_json(body, "struct<m:string,p:string>", _STRICT_JSON)
-    is_object = body.startswith("{") & parsed.isNotNull()
-    string_m = body.rlike(r'^\{(.*,)?"m":"')
-    # p as sent: the text after "p": up to the closing brace when p is the last member.
-    raw_p = F.regexp_extract(body, r'^\{.*?"p":(.*)\}$', 1)
-    params = F.when(parsed["p"].isNull(), F.lit(None).cast("string")).when(
-        F.col("_last_p"), raw_p).otherwise(parsed["p"])
-    return (frames.withColumn("_parsed", parsed)
-            .withColumn("_last_p", body.rlike(r'^\{"m":"(?:[^"\\]|\\.)*","p":.*\}$'))
-            .filter(is_object & string_m & parsed["m"].isNotNull())
-            .select("request_id", "seq", "frame_pos", parsed["m"].alias("method"), params.alias("params")))
+    kind = lambda path: F.schema_of_variant(F.variant_get("_json", path, "variant"))
+    written_again = F.when(kind("$.p") == "STRING", F.to_json(F.variant_get("_json", "$.p", "variant"))).otherwise(F.col("_parsed")["p"])
+    as_sent = F.regexp_extract(body, _PARAMS, 1)
+    params = F.when(F.col("_parsed")["p"].isNull(), F.lit(None).cast("string")).when(as_sent != "", as_sent).otherwise(written_again)
+    return (frames.withColumn("_parsed", parsed).withColumn("_json", F.try_parse_json(body))
+            .filter(body.startswith("{") & (kind("$.m") == "STRING"))
+            .select("request_id", "seq", "frame_pos", F.col("_parsed")["m"].alias("method"), params.alias("params")))
 
 
 def assemble_captures(messages: DataFrame, terminator: str = TERMINATOR,
@@ -94,11 +96,12 @@ def assemble_captures(messages: DataFrame, terminator: str = TERMINATOR,
 
 
 def first_series_text(raw):
-    """Text of the first JSON array after ``"s":`` in ``raw``; null when there is none."""
-    at = F.locate(SERIES_KEY, raw)
-    rest = F.substring(raw, at + F.lit(len(SERIES_KEY)), F.lit(1 << 30))
-    text = F.regexp_extract(rest, _SERIES_ARRAY, 1)
-    return F.when((at > 0) & (text != ""), text)
+    """Text of the first JSON array after ``"s":`` in ``raw``; null when there is none.
+
+    Members ``"s"`` with another kind of value, such as a status text, are passed over.
+    """
+    text = F.regexp_extract(F.regexp_extract(raw, _SERIES_START, 1), _SERIES_ARRAY, 1)
+    return F.when(text != "", text)
 
 
 def series_elements(captures: DataFrame, keep=("request_id", "symbol")) -> DataFrame:
@@ -115,7 +118,7 @@ def _cell(v, k: int):
 def decode_first_series(captures: DataFrame) -> DataFrame:
     """Raw bars of each capture's first series, before any filling.
 
-    One row per element that has a numeric time and at least four values:
+    One row per element that has a numeric time within range and at least four values:
     ``request_id, pos, symbol, epoch, datetime`` (UTC wall-clock) and the five
     values, null where a cell is missing, null or not a number. Values past
     the sixth are ignored; a capture with no series gives no rows.
@@ -128,7 +131,7 @@ def decode_first_series(captures: DataFrame) -> DataFrame:
         F.size(v).alias("_n"))
     out = out.filter(v_ok(out)).drop("_n")
     return out.select("request_id", "pos", "symbol", "epoch",
-                      epoch_to_utc(F.col("epoch")).alias("datetime"), *OHLCV)
+                      epoch_to_utc(F.col("epoch")).alias("datetime"), *OHLCV).filter(F.col("datetime").isNotNull())
 
 
 def v_ok(df: DataFrame):

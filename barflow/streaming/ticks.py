@@ -1,11 +1,12 @@
 """One-minute bars maintained continuously from a stream of trades.
 
-Trades arrive out of order (up to days late) and some are delivered twice.
-The stream drops copies with Spark's watermarked de-duplication state, keyed
-by ``trade_id`` and kept until the watermark passes the trade's time. Each
-micro-batch then writes *partial* bars for the trades it brought, under its
-own ``batch_id`` folder; a replayed batch rewrites the same folder, so a
-restart from the checkpoint neither loses nor doubles anything. Partial bars
+Trades arrive out of order, with no limit on how late, and some are delivered
+twice. The stream drops copies by ``trade_id``. It keeps every id it has seen and
+uses no watermark, which would silently drop trades behind it; use the RocksDB
+state store where the ids outgrow memory. Each micro-batch then writes
+*partial* bars for the trades it brought, under its own ``batch_id`` folder; a
+replayed batch rewrites the same folder, so a restart from the checkpoint
+neither loses nor doubles anything. Partial bars
 are mergeable (first/last by the ``(ts, seq)`` key, max, min, sum), and
 :func:`read_minute_bars` merges them into the final bars.
 """
@@ -17,11 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.intervals import bucket_start
-from barflow.functions.times import order_key, wall_to_instant
+from barflow.functions.times import order_key
 from barflow.schemas import BAR_COLUMNS
 
-DEFAULT_LATENESS = "7 days"
-
 
 def partial_minute_bars(trades: DataFrame) -> DataFrame:
     """Mergeable one-minute bars of a batch of trades, with their order keys."""
@@ -36,16 +35,9 @@ def partial_minute_bars(trades: DataFrame) -> DataFrame:
 
 
 def start_minute_bars(trades_stream: DataFrame, table_path: str, checkpoint: str,
-                      lateness: str = DEFAULT_LATENESS, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream that keeps one-minute bars of ``trades_stream`` at ``table_path``.
-
-    ``lateness`` bounds how long after a trade's time its copies and late
-    prints may still arrive; it must cover the feed's worst delay.
-    """
-    deduped = (trades_stream.withColumn("_event", wall_to_instant(F.col("ts")))
-               .withWatermark("_event", lateness)
-               .dropDuplicatesWithinWatermark(["trade_id"]))
+                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream that keeps one-minute bars of ``trades_stream`` at ``table_path``."""
+    deduped = trades_stream.dropDuplicates(["trade_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (partial_minute_bars(batch).withColumn("batch_id", F.lit(batch_id))

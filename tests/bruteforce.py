@@ -45,14 +45,11 @@ def _number(value):
 
 
 def series(raw: str):
-    at = raw.find('"s":')
-    if at < 0:
-        return None
-    rest = raw[at + 4:]
-    if not rest.startswith("["):
+    found = re.search(r'"s"\s*:\s*\[', raw)
+    if not found:
         return None
     try:
-        arr, _ = json.JSONDecoder().raw_decode(rest)
+        arr, _ = json.JSONDecoder().raw_decode(raw[found.end() - 1:])
     except ValueError:
         return None
     return arr if isinstance(arr, list) else None

@@ -125,3 +125,17 @@ def test_only_first_series_and_no_series(spark):
     none = _capture_rows(spark, [DONE])
     assert decode.decode_first_series(decode.assemble_captures(none)).count() == 0
     assert decode.decode_quality(decode.assemble_captures(none)).collect()[0].n_elements == 0
+
+
+def test_unusual_frames(spark):
+    """Made-up frames: a status before the series, a member after p, blanks after colons, a time out of range."""
+    frames = ['{"m":"timescale_update","p":["cs",{"s":"ok"}],"t":1704067200}',
+              '{"m": "du", "p": "x"}', '{"m":1,"p":[]}',
+              '{"m":"du","p":[{"s": [{"i":0,"v":[1704067200,1,2,0.5,1.5,9]},{"i":1,"v":[1e300,1,2,0.5,1.5,9]}]}]}']
+    payload = "".join(f"~m~{len(frame)}~m~{frame}" for frame in frames)
+    messages = spark.createDataFrame([(1, "A:B", 0, None, payload)],
+                                     "request_id long, symbol string, seq long, recv_ts timestamp, payload string")
+    got = [(row.frame_pos, row.method, row.params) for row in decode.split_frames(messages).orderBy("frame_pos").collect()]
+    assert got[:2] == [(0, "timescale_update", '["cs",{"s":"ok"}]'), (1, "du", '"x"')] and len(got) == 3
+    bars = decode.decode_first_series(decode.assemble_captures(messages)).collect()
+    assert [(bar.pos, bar.open, bar.volume) for bar in bars] == [(0, 1.0, 9.0)]
