@@ -3,8 +3,8 @@
 Layout ``<root>/year=<yyyy>/month=<MM>/part-*.csv``. A write replaces the
 months present in its input and leaves every other month alone (dynamic
 partition overwrite): each month's output is staged and swapped in whole at
-commit, so a stopped run changes nothing and a rerun converges to the same
-archive. Reads prune by ``year``/``month`` before touching files.
+commit. A run stopped during the commit can leave a month missing until it is
+run again, which gives the same archive. Reads prune by ``year``/``month`` before touching files.
 
 The flat layout ``<root>/<yyyy>/<prefix>_<yyyy>_<MM>.csv`` (one file per
 month) is read as well.
