@@ -83,7 +83,7 @@ def unsqueezed(data: bytes, width: int) -> np.ndarray:
 
 
 def pack(doc_ids: np.ndarray, positions: np.ndarray, flags: np.ndarray) -> dict[str, bytes]:
-    """Places of documents; rows of one document are together and ascend."""
+    """Places of documents; those of one document are together, and ascend but where a repeated row begins again."""
     first = np.flatnonzero(np.concatenate([[True], doc_ids[1:] != doc_ids[:-1]])) if len(doc_ids) else np.zeros(0, np.int64)
     steps = np.diff(positions, prepend=0)
     steps[first] = positions[first]
@@ -95,7 +95,8 @@ def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     docs, counts, steps = np.cumsum(unsqueezed(row["docs"], 8)), unsqueezed(row["counts"], 4), unsqueezed(row["places"], 4)
     sums = np.cumsum(steps)
     first = np.cumsum(counts) - counts
-    return np.repeat(docs, counts), sums - np.repeat(sums[first] - steps[first], counts), np.frombuffer(row["bits"], np.uint8)
+    positions = (sums - np.repeat(sums[first] - steps[first], counts)) & 0xFFFFFFFF  # a step back was stored modulo 2**32
+    return np.repeat(docs, counts), positions, np.frombuffer(row["bits"], np.uint8)
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,7 +119,7 @@ def blocks(ids: np.ndarray, entries: Entries, buckets: int, width: int, known: l
     if not len(key):
         return
     order, starts, run = runs(key)
-    ordered = doc[order]
+    ordered = ids[doc[order]]  # rows that repeat a doc_id are one document
     later = ordered != ordered[starts][run]
     shared = np.logical_or.reduceat(later, starts)[run]
     settled, flags = np.zeros(len(key), bool), np.zeros(len(key), np.uint8)

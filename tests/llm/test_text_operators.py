@@ -124,6 +124,18 @@ def test_repeated_bytes(docs, rows):
         assert got[doc_id].n_spans == sum(1 for i in gone if i - 1 not in gone)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_repeated_rows_are_one_document(spark, partitions):
+    text = lambda name, size: " ".join(f"{name}{i}" for i in range(size))
+    # 502 shared bytes: long enough to go, too short for the longer names of the samples.
+    own, other, shared = text("long", 300), text("other", 91), text("shared", 57)
+    docs = spark.createDataFrame([(5, f"{own} {shared}"), (5, f"{own} {shared}"), (7, f"{other} {shared}"), (8, other[:300])],
+                                 "doc_id long, text string").repartition(partitions).cache()
+    assert sorted((r.doc_id, r.n_removed) for r in drop_repeated_passages(docs, 13).collect())[:3] == [(5, 0), (5, 0), (7, 57)]
+    left = sorted((r.doc_id, bytes(r.kept).decode()) for r in drop_repeated_bytes(docs, 400).collect())
+    assert left == [(5, ""), (5, ""), (7, other), (8, other[:300])]
+
+
 def test_byte_bpe_equals_library_and_round_trips(rows):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
