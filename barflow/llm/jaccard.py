@@ -77,7 +77,7 @@ def indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
         keys = np.concatenate([keys for _, keys, _ in parts])
         sizes = [len(keys) for _, keys, _ in parts]
         docs = np.repeat(np.array([doc for doc, _, _ in parts], np.int64), sizes)
-        slack = np.repeat(np.array([slack for _, _, slack in parts], np.uint16), sizes)
+        slack = np.repeat(np.array([slack for _, _, slack in parts], np.uint32), sizes)
         bucket = (keys % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -110,7 +110,7 @@ def indexed(docs: DataFrame, words: int, percent: int) -> DataFrame:
         keys = column("keys", np.uint64)
         order, starts, run = runs(keys)
         shared = order[(np.diff(np.append(starts, len(order))) > 1)[run]]
-        return pa.Table.from_arrays([pa.array(keys[shared].view(np.int64)), pa.array(column("slack", np.uint16)[shared].astype(np.int32)),
+        return pa.Table.from_arrays([pa.array(keys[shared].view(np.int64)), pa.array(column("slack", np.uint32)[shared].astype(np.int32)),
                                      pa.array(column("docs", np.int64)[shared])], schema=result)
 
     return (docs.mapInArrow(send, "bucket int, keys binary, slack binary, docs binary")

@@ -94,6 +94,13 @@ def test_similarity_groups(docs, rows):
     assert {i: (len(s), group[i]) for i, s in sets.items()} == {i: (r.n_shingles, r.component_id) for i, r in got.items()}
 
 
+def test_similarity_of_very_long_texts(spark):
+    numbers = [str(i) for i in range(1_100_000)]
+    docs = spark.createDataFrame([(1, " ".join(numbers)), (2, " ".join(numbers[:-9]))], "doc_id long, text string")
+    got = sorted(tuple(r) for r in near_duplicates(docs).collect())
+    assert got == [(1, 1_099_996, 1), (2, 1_099_987, 1)]
+
+
 def covered(size, starts, length):
     return {at for start in starts for at in range(start, start + length)}
 
