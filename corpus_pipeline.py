@@ -6,7 +6,7 @@ kept. All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.jaccard import near_duplicates
@@ -29,18 +29,28 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
+    """One document, the one with the smallest id, of each group of near duplicates.
+
+    Rows that repeat a ``doc_id`` are one document, and one of them stays. Rows without one all stay.
+    """
     kept = near_duplicates(docs).where("component_id = doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    copies = Window.partitionBy("doc_id").orderBy("text")
+    one_each = (docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+                .withColumn("copy_number", F.row_number().over(copies)).where("copy_number = 1").select(*docs.columns))
+    return one_each.unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the long strings that start elsewhere too; those with nothing left go."""
+    """Documents without the long strings that start elsewhere too; those with nothing left go.
+
+    Rows without a ``doc_id`` stay as they are.
+    """
     # A removed string can cut a character in two; what is left of it goes as well.
     whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     kept = drop_repeated_bytes(docs).select(F.col("doc_id").alias("kept_id"), whole.alias("kept_text"))
-    return (docs.join(kept, F.col("doc_id") == F.col("kept_id")).where("kept_text != ''")
+    left = (docs.join(kept, F.col("doc_id") == F.col("kept_id")).where("kept_text != ''")
             .select(*[F.col("kept_text").alias(name) if name == "text" else F.col(name) for name in docs.columns]))
+    return left.unionByName(docs.where("doc_id IS NULL"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
