@@ -1,9 +1,8 @@
-"""Line dedup: multi-line chunks that repeat anywhere in the corpus are kept once.
+"""Line dedup: multi-line passages that repeat anywhere in the corpus are kept once.
 
-Lines are grouped into chunks at content-defined boundaries: a hash over a
-line and the one before it decides whether a chunk ends there. Text inserted
-above moves lines but not boundaries, so shared passages still give the same
-chunks.
+A passage of two or more lines repeats exactly where each pair of neighbouring
+lines in it does, so pairs are looked up and passages of any length are found,
+wherever they stand in otherwise different texts.
 """
 
 from __future__ import annotations
@@ -13,66 +12,46 @@ from pyspark.sql import functions as F
 
 from barflow.llm.text import let
 
-MEAN_LINES = 3
 
+def split_lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
-def chunks(text: Column) -> Column:
-    """``text`` as an array of chunks of lines; joined by newlines they give the text again.
 
-    Two boundaries are never adjacent and none splits off the first or last
-    line, so only a text of one line has a chunk of one line.
-    """
-    def cut(lines: Column) -> Column:
-        hit = lambda i: F.pmod(F.xxhash64(F.get(lines, i - 1), F.get(lines, i)), F.lit(MEAN_LINES)) == 0
-        last = F.size(lines) - 1
-        inner = F.when(last >= 3, F.sequence(F.lit(1), last - 2)).otherwise(F.array().cast("array<int>"))
-        ends = F.concat(F.filter(inner, lambda i: hit(i) & ((i == 1) | ~hit(i - 1))), F.array(last))
-        return let(ends, lambda e: F.transform(e, lambda end, k: let(
-            F.coalesce(F.get(e, k - 1), F.lit(-1)),
-            lambda before: F.array_join(F.slice(lines, before + 2, end - before), "\n"))))
-
-    return let(F.split(F.coalesce(text, F.lit("")), "\n"), cut)
+def line_pairs(text: Column) -> Column:
+    """A SHA-256 digest of each line of ``text`` with the next one; equal digests mean equal lines."""
+    digests = F.transform(split_lines(text), lambda line: F.sha2(line, 256))
+    return let(digests, lambda d: F.transform(
+        F.slice(d, F.lit(1), F.size(d) - 1), lambda digest, i: F.unhex(F.sha2(F.concat(digest, F.get(d, i + 1)), 256))))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with every repeated multi-line chunk left only where it comes first.
-
-    First is the smallest ``(doc_id, position)``. ``text`` is replaced by what is
-    left (null becomes empty), and ``n_lines`` and ``n_removed_lines`` are added;
-    all other columns stay, but for any of those two names. Rows that repeat a
-    ``doc_id`` share its decisions, and a row without one loses nothing.
+    """``docs`` with every repeated passage of two or more lines left only where it comes first.
+
+    A line goes if it and a neighbour also stand together at a smaller
+    ``(doc_id, position)``. All lines are judged on the input, and the first copy of
+    a line always stays. ``text`` is replaced by what is left (null becomes empty),
+    and ``n_lines`` and ``n_removed_lines`` are added; all other columns stay, but
+    for any of those two names. Rows that repeat a ``doc_id`` share its decisions,
+    and a row without one loses nothing.
     """
     docs = docs.drop("n_lines", "n_removed_lines")
     named = docs.where("doc_id IS NOT NULL")
+    pairs = named.select("doc_id", F.posexplode(line_pairs(F.col("text"))).alias("position", "pair"))
     place = F.struct("doc_id", "position")
-    placed = (
-        named.select("doc_id", F.posexplode(chunks(F.col("text"))).alias("position", "chunk"))
-        .where(F.contains("chunk", F.lit("\n")))
-        .select("doc_id", "position", F.xxhash64("chunk").alias("hash")))
-    repeated = placed.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # Equal hashes only propose a pair; the bytes decide. Only the text of proposed chunks travels.
-    proposed = (placed.join(repeated, "hash").groupBy(F.col("doc_id").alias("proposed_in"))
-                .agg(F.collect_set(F.struct("position", "hash", "first")).alias("proposed")))
-    found = (
-        named.join(proposed, F.col("doc_id") == F.col("proposed_in"))
-        .select("doc_id", F.explode(let(chunks(F.col("text")), lambda all_chunks: F.transform("proposed", lambda p: F.struct(
-            p["position"].alias("position"), p["hash"].alias("hash"), p["first"].alias("first"),
-            F.get(all_chunks, p["position"]).alias("chunk"))))).alias("p"))
-        .select(F.struct("doc_id", "p.position").alias("place"), "p.hash", "p.first", "p.chunk"))
-    kept = found.where("place = first").select("hash", F.col("chunk").alias("kept_chunk")).distinct()
-    removed = (found.where("place > first").join(kept, "hash").where("chunk = kept_chunk")
-               .groupBy(F.col("place.doc_id").alias("removed_from"))
-               .agg(F.collect_set("place.position").alias("removed_chunks")))
-    lines = lambda text: F.size(F.split(text, "\n"))
-    whole = F.coalesce("text", F.lit(""))
-    left = F.when(F.col("removed_chunks").isNull(), whole).otherwise(F.array_join(
-        F.filter(chunks(F.col("text")), lambda _, i: ~F.array_contains("removed_chunks", i)), "\n"))
-    whole_rows = docs.where("doc_id IS NULL").withColumn("removed_chunks", F.lit(None).cast("array<int>"))
+    repeated = pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    removed = (pairs.join(repeated, "pair").where(place > F.col("first"))
+               .groupBy(F.col("doc_id").alias("removed_from")).agg(F.collect_set("position").alias("removed_pairs")))
+
+    def left(lines: Column) -> Column:
+        gone = F.concat("removed_pairs", F.transform("removed_pairs", lambda i: i + 1))
+        kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i))
+        return let(F.when(F.col("removed_pairs").isNull(), lines).otherwise(kept), lambda kept_lines: F.struct(
+            F.array_join(kept_lines, "\n").alias("text"), F.size(lines).cast("long").alias("n_lines"),
+            (F.size(lines) - F.size(kept_lines)).cast("long").alias("n_removed_lines")))
+
+    whole_rows = docs.where("doc_id IS NULL").withColumn("removed_pairs", F.lit(None).cast("array<int>"))
     return (
         named.join(removed, F.col("doc_id") == F.col("removed_from"), "left").drop("removed_from").unionByName(whole_rows)
-        .withColumn("left_text", left)
-        .withColumn("n_lines", lines(whole).cast("long"))
-        .withColumn("n_removed_lines", F.when(F.col("removed_chunks").isNull(), 0).otherwise(F.col("n_lines") - F.when(
-            F.col("left_text") == "", 0).otherwise(lines(F.col("left_text")))).cast("long"))
-        .select(*[F.col("left_text").alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                "n_lines", "n_removed_lines"))
+        .withColumn("left", let(split_lines(F.col("text")), left))
+        .select(*[F.col("left.text").alias(c) if c == "text" else F.col(c) for c in docs.columns],
+                "left.n_lines", "left.n_removed_lines"))

@@ -79,6 +79,24 @@ def test_line_chunks_keep_their_first_place(spark):
     assert got[2].n_removed_lines == 12 and got[3].text == got[5].text == "alone" and got[4].text == ""
 
 
+def test_shared_lines_go_from_different_texts(spark):
+    rng = random.Random(5)
+    passages = [[f"passage {p} line {i}" for i in range(p + 2)] for p in range(6)]
+    own = lambda doc: [f"text {doc} line {rng.random()}" for _ in range(rng.randint(0, 4))]
+    texts = [own(i) + rng.choice(passages) + own(i) + rng.choice(passages) + own(i) for i in range(40)] + [["same"] * 5, passages[3][1:3]]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in drop_repeated_chunks(docs.repartition(3)).collect()}
+    seen = set()
+    for doc_id, lines in enumerate(texts):
+        gone = set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {i, i + 1} if pair in seen else set()
+            seen.add(pair)
+        assert got[doc_id].text == "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        assert (got[doc_id].n_lines, got[doc_id].n_removed_lines) == (len(lines), len(gone))
+    assert {line for lines in texts for line in lines} == {line for r in got.values() for line in r.text.split("\n") if line}
+
+
 def test_similarity_groups(docs, rows):
     got = {r.doc_id: r for r in near_duplicates(docs, words=4, percent=85).collect()}
     sets = {}
