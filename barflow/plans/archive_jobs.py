@@ -65,14 +65,24 @@ def archive_history_files(spark: SparkSession, lines: DataFrame, root: str, pref
 
     Files without a datetime column are rejected whole and lines with a bad
     time are quarantined (written to ``quarantine`` when given). Valid lines
-    (repeats included) replace their months in the archive at ``root``.
+    (repeats included) replace their months in the archive at ``root``. Other
+    columns of the files follow the usual ones by name, as text, after those
+    that the archive has already.
     Returns the month manifest ``year, month, archive_key, n_rows``.
     """
     classified = history_files.classify_history_rows(lines)
     if quarantine:
         (classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
          .write.mode("overwrite").parquet(quarantine))
-    valid = classified.filter(F.col("reason").isNull()).select(*ARCHIVE_COLUMNS)
+    extra = history_files.extra_columns(lines, [*ARCHIVE_COLUMNS, "year", "month"])
+    if extra:  # files bind by position, so columns of earlier months keep their places
+        stored = [name for name in catalog.column_names(spark, root) if name not in ARCHIVE_COLUMNS]
+        known = {name.lower() for name in stored}
+        by_key = {name.lower(): column for name, column in extra.items()}
+        extra = ({name: by_key.get(name.lower(), F.lit(None).cast("string")) for name in stored}
+                 | {name: column for name, column in extra.items() if name.lower() not in known})
+    valid = classified.filter(F.col("reason").isNull()).select(
+        *ARCHIVE_COLUMNS, *[column.alias(name) for name, column in extra.items()])
     return write_archive(valid, root, "datetime", prefix=prefix)
 
 

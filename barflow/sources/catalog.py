@@ -18,6 +18,7 @@ then types each column with one aggregation per header group. Only metadata
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,6 +66,17 @@ def _header_groups(spark: SparkSession, root: str) -> dict[str, list[str]]:
     return groups
 
 
+def column_names(spark: SparkSession, root: str) -> list[str]:
+    """Data columns of the archive in order, none if there is no archive yet."""
+    try:
+        groups = _header_groups(spark, root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return list(dict.fromkeys(n for header in sorted(groups, key=lambda h: -len(h.split(","))) for n in header.split(",")))
+
+
 def _column_types(spark: SparkSession, header: str, paths: list[str]) -> dict[str, str | None]:
     names = header.split(",")
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])

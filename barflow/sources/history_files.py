@@ -9,6 +9,8 @@ per file and broadcast only when a bounded count proves them small.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def history_rows(lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_HEADE
     Returns ``file_name, line_no, line, has_datetime`` and the columns
     ``datetime`` (text, blank as null), ``symbol``, ``open..volume`` (double)
     and ``trades`` (bigint); an unparsable number or a column the file lacks
-    is null.
+    is null. ``header`` and ``cells`` hold all columns of the file as text.
     """
     data = lines.filter(F.col("line_no") >= 1)
     joined = data.join(bounded_broadcast(_headers(lines), max_broadcast_rows), "file_name", "left")
@@ -52,7 +54,30 @@ def history_rows(lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_HEADE
         _field(cells, header, "symbol").alias("symbol"),
     ]
     cols += [_field(cells, header, c).try_cast(t).alias(c) for c, t in NUMERIC_COLUMNS.items()]
-    return joined.select(*cols)
+    return joined.select(*cols, header.alias("header"), cells.alias("cells"))
+
+
+def extra_columns(lines: DataFrame, taken: list[str]) -> dict[str, Column]:
+    """The other columns of all readable files: a name for each, and its text in :func:`history_rows`.
+
+    Names are made identifiers, and get a trailing underscore while they
+    equal one in ``taken`` or one before, whatever the case. Blank cells are null.
+    """
+    headers = lines.filter(F.col("line_no") == 0).select(F.split(F.col("line"), ",", -1).alias("header"))
+    names = (headers.filter(F.array_contains("header", REQUIRED_COLUMN))
+             .select(F.explode("header").alias("name")).distinct().collect())
+    used = {name.lower() for name in taken}
+    extra = {}
+    for written in sorted({row.name for row in names} - {REQUIRED_COLUMN, "symbol", *NUMERIC_COLUMNS}):
+        if not written.strip():
+            continue
+        name = re.sub(r"^(?=[0-9])|[^A-Za-z0-9_]", "_", written.strip())
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        text = _field(F.col("cells"), F.col("header"), written)
+        extra[name] = F.when(F.trim(text) != "", text)
+    return extra
 
 
 def files_without_datetime(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.plans.archive_jobs import archive_history_files
 from barflow.sources import catalog
 from barflow.sources.archive import BAR_DATA, NullTimeError, scan_archive, write_monthly_archive
 from barflow.sources.csv_files import read_history_csv, write_history_csv
@@ -123,6 +124,20 @@ def test_history_lines_bind_by_header_and_quarantine(spark):
         parse_history_times(lines, strict=True).collect()
 
 
+def test_archive_keeps_other_columns_of_history_files(spark, root):
+    # Made-up files; the second run brings other columns than the first.
+    archive = os.path.join(root, "archive")
+    for lines in ([("a.csv", 0, "vwap,datetime,symbol,close"), ("a.csv", 1, "1.25,2023-01-02,EX:A,1.5"), *LINES],
+                  [("b.csv", 0, "datetime,symbol,Adj Close,year"), ("b.csv", 1, "2023-02-02,EX:B,7,FY23")]):
+        archive_history_files(spark, spark.createDataFrame(lines, "file_name string, line_no int, line string"), archive)
+    assert [name for name, _ in catalog.discover_columns(spark, archive)][8:] == ["vwap", "Adj_Close", "year_"]
+    table = catalog.register_table(spark, archive, "extra_db", "bars")
+    got = {tuple(r) for r in table.select("symbol", "close", "vwap", "Adj_Close", "year_", "month").collect()}
+    assert {("EX:A", 1.5, 1.25, None, None, "01"), ("EX:B", None, None, 7, "FY23", "02")} <= got
+    assert scan_archive(spark, archive).filter("symbol = 'EX:A' AND close = 1.5").count() == 3
+    spark.sql("DROP TABLE extra_db.bars")
+
+
 def test_catalog_register_evolve_and_deprecate(spark, root):
     archive = os.path.join(root, "archive")
     write_monthly_archive(spark.createDataFrame(ROWS, BAR_SCHEMA), archive)
