@@ -6,10 +6,12 @@ per result, with digests where a text or a list would be large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.bpe import encode_documents
+from barflow.llm.credentials import STRONG, find_secrets
+from barflow.llm.divergence import audit
 from barflow.llm.html import extract
 from barflow.llm.jaccard import near_duplicates
 from barflow.llm.lines import drop_repeated_chunks
@@ -71,3 +73,19 @@ def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def html_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract(read(spark, tables_dir, "pages"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source of documents is from the others of its language, and the terms that set it apart."""
+    return audit(read(spark, tables_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document spells out credentials: counts, and all spans as text."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    strong = F.filter("spans", lambda s: s["kind"].isin(*STRONG))
+    return find_secrets(read(spark, tables_dir, "documents")).select(
+        "doc_id", *map(count, STRONG), F.sha2(listed(strong), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
