@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNIT = 1_000_000_000  # shares are counted in billionths
-HELD = 500_000  # tallies that a task holds before it passes them on
+HELD = 100_000  # tallies that a task holds before it passes them on
 LEAVES = 1 << 18  # leaves of all trees of one block, about
 COMPARED = 256  # sources whose comparisons with all others one task makes, about
 
