@@ -18,6 +18,7 @@ from barflow.session import new_run_dir
 from barflow.sources import catalog, history_files
 from barflow.sources.archive import scan_archive, write_monthly_archive as write_archive
 from barflow.sources.csv_files import write_request_histories
+from barflow.sources.layouts import narrowed, stored_columns
 from barflow.sources.tables import read_table
 from barflow.plans.bar_jobs import MONTHLY_MANIFEST_SQL
 
@@ -66,8 +67,8 @@ def archive_history_files(spark: SparkSession, lines: DataFrame, root: str, pref
     Files without a datetime column are rejected whole and lines with a bad
     time are quarantined (written to ``quarantine`` when given). Valid lines
     (repeats included) replace their months in the archive at ``root``. Other
-    columns of the files follow the usual ones by name, as text, after those
-    that the archive has already.
+    columns of the files follow the usual ones by name, in the narrowest types that
+    hold their values, after those that the archive has already.
     Returns the month manifest ``year, month, archive_key, n_rows``.
     """
     classified = history_files.classify_history_rows(lines)
@@ -75,15 +76,15 @@ def archive_history_files(spark: SparkSession, lines: DataFrame, root: str, pref
         (classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
          .write.mode("overwrite").parquet(quarantine))
     extra = history_files.extra_columns(lines, [*ARCHIVE_COLUMNS, "year", "month"])
-    if extra:  # files bind by position, so columns of earlier months keep their places
-        stored = [name for name in catalog.column_names(spark, root) if name not in ARCHIVE_COLUMNS]
+    if extra:  # a catalog table binds by position, so columns of earlier months keep their places
+        stored = [name for name in stored_columns(spark, root) if name not in ARCHIVE_COLUMNS]
         known = {name.lower() for name in stored}
         by_key = {name.lower(): column for name, column in extra.items()}
         extra = ({name: by_key.get(name.lower(), F.lit(None).cast("string")) for name in stored}
                  | {name: column for name, column in extra.items() if name.lower() not in known})
     valid = classified.filter(F.col("reason").isNull()).select(
         *ARCHIVE_COLUMNS, *[column.alias(name) for name, column in extra.items()])
-    return write_archive(valid, root, "datetime", prefix=prefix)
+    return write_archive(narrowed(valid, extra), root, "datetime", prefix=prefix)
 
 
 def history_files_to_monthly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,11 +116,9 @@ def read_in_file_order(spark: SparkSession, root: str) -> DataFrame:
     A file may be read in several splits; rows keep their order inside a
     split, and splits are ordered by their byte offset.
     """
-    rows = scan_archive(spark, root).select(
-        "year", "month", "datetime", "symbol",
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"))
-    w = Window.partitionBy("_file").orderBy("_block", "_seq")
+    rows = scan_archive(spark, root, hidden=("_metadata.file_path", "_metadata.file_block_start")).withColumn(
+        "_seq", F.monotonically_increasing_id())
+    w = Window.partitionBy("file_path").orderBy("file_block_start", "_seq")
     return rows.withColumn("row_in_file", F.row_number().over(w).cast("long")) \
         .select("year", "month", "row_in_file", "datetime", "symbol")
 

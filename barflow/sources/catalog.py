@@ -11,26 +11,22 @@
   in table properties instead of dropping them; marks clear when the files
   return. Data is never deleted.
 
-Discovery reads the archive once as text to find the distinct headers and
-then types each column with one aggregation per header group. Only metadata
+Discovery goes by the archive's log of its files (:mod:`barflow.sources.layouts`),
+so registering again opens no file that has not changed. Only metadata
 (headers, partition names, column types) reaches the Spark driver.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.session import shared_dir
 from barflow.sources.archive import ARCHIVE_TIME_READ_FORMAT
+from barflow.sources.layouts import archive_columns, stored_files, widen
 
 PARTITION_COLUMNS = [("year", "int"), ("month", "string")]
-_HEADER_LINE = r"^[A-Za-z_][A-Za-z0-9_]*(,[A-Za-z_][A-Za-z0-9_]*)*$"
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
-# Widening order of column types; a timestamp meeting a number becomes text.
-_LADDER = ["int", "bigint", "double", "string"]
 DEPRECATED_PARTITIONS = "archive.deprecated_partitions"
 DEPRECATED = "archive.deprecated"
 
@@ -45,81 +41,12 @@ STATUS_REPORT = T.StructType([
     T.StructField("status", T.StringType())])
 
 
-def widen(a: str | None, b: str | None) -> str | None:
-    """The narrowest type holding values of types ``a`` and ``b``."""
-    if a is None or a == b:
-        return b
-    if b is None:
-        return a
-    if a in _LADDER and b in _LADDER:
-        return _LADDER[max(_LADDER.index(a), _LADDER.index(b))]
-    return "string"
-
-
-def _header_groups(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(root)
-             .select(F.col("value"), F.col("_metadata.file_path").alias("path")))
-    headers = lines.filter(F.col("value").rlike(_HEADER_LINE)).distinct().collect()
-    groups: dict[str, list[str]] = {}
-    for row in headers:
-        groups.setdefault(row.value, []).append(row.path)
-    return groups
-
-
-def column_names(spark: SparkSession, root: str) -> list[str]:
-    """Data columns of the archive in order, none if there is no archive yet."""
-    try:
-        groups = _header_groups(spark, root)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return list(dict.fromkeys(n for header in sorted(groups, key=lambda h: -len(h.split(","))) for n in header.split(",")))
-
-
-def _column_types(spark: SparkSession, header: str, paths: list[str]) -> dict[str, str | None]:
-    names = header.split(",")
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    df = spark.read.schema(schema).option("header", True).csv(paths)
-    aggs = []
-    for n in names:
-        c = F.col(n)
-        aggs += [F.count(c).alias(f"{n}__n"),
-                 F.count(c.try_cast("bigint")).alias(f"{n}__long"),
-                 F.count(c.try_cast("double")).alias(f"{n}__double"),
-                 F.count(F.when(c.rlike(_TIME_TEXT), c.try_cast("timestamp_ntz"))).alias(f"{n}__ts")]
-    counts = df.agg(*aggs).collect()[0].asDict()
-    out: dict[str, str | None] = {}
-    for n in names:
-        total = counts[f"{n}__n"]
-        if total == 0:
-            out[n] = None
-        elif counts[f"{n}__long"] == total:
-            out[n] = "bigint"
-        elif counts[f"{n}__double"] == total:
-            out[n] = "double"
-        elif counts[f"{n}__ts"] == total:
-            out[n] = "timestamp_ntz"
-        else:
-            out[n] = "string"
-    return out
-
-
 def discover_columns(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """Data columns of the archive in order, with their discovered types.
+    """Data columns of the archive in order, with the types that hold all their values.
 
-    Headers are merged longest first, so a file that lacks trailing columns
-    still lists them. A column holding no values is typed as text.
+    A column holding no values has the type it was written with, or text.
     """
-    groups = _header_groups(spark, root)
-    order: list[str] = []
-    types: dict[str, str | None] = {}
-    for header in sorted(groups, key=lambda h: -len(h.split(","))):
-        for name, typ in _column_types(spark, header, groups[header]).items():
-            if name not in order:
-                order.append(name)
-            types[name] = widen(types.get(name), typ)
-    return [(n, types[n] or "string") for n in order]
+    return [(column.name, column.type) for column in archive_columns(spark, root)]
 
 
 def discover_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +106,10 @@ def evolve_schema(spark: SparkSession, table: str, root: str | None = None) -> D
     """
     root = root or _table_location(spark, table)
     current = _data_columns(spark, table)
-    found = discover_columns(spark, root)
+    columns = archive_columns(spark, root)
+    while columns and not columns[-1].filled and columns[-1].name not in dict(current):
+        columns.pop()  # a new last column that holds nothing yet can wait
+    found = [(column.name, column.type) for column in columns]
     cur_names = [n for n, _ in current]
     cur_types = dict(current)
     changes: list[tuple[str, str, str]] = []
@@ -213,8 +143,7 @@ def stored_partitions(spark: SparkSession, root: str) -> DataFrame:
 
     Lists file metadata only; file contents are not read.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-             .option("recursiveFileLookup", True).load(root).select("path"))
+    files = stored_files(spark, root)
     pattern = r"/year=([0-9]+)/month=([0-9]+)/"
     return files.select(F.regexp_extract("path", pattern, 1).cast("int").alias("year"),
                         F.regexp_extract("path", pattern, 2).alias("month")).filter(

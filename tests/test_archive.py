@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.plans.archive_jobs import archive_history_files
-from barflow.sources import catalog
+from barflow.sources import catalog, layouts
 from barflow.sources.archive import BAR_DATA, NullTimeError, scan_archive, write_monthly_archive
 from barflow.sources.csv_files import read_history_csv, write_history_csv
 from barflow.sources.history_files import history_bad_rows, parse_history_times, valid_history_rows
@@ -172,8 +172,8 @@ def test_catalog_register_evolve_and_deprecate(spark, root):
 
 
 def test_widen_ladder():
-    assert catalog.widen("int", "bigint") == "bigint"
-    assert catalog.widen("bigint", "double") == "double"
-    assert catalog.widen("double", "string") == "string"
-    assert catalog.widen("timestamp_ntz", "double") == "string"
-    assert catalog.widen(None, "double") == "double"
+    assert layouts.widen("int", "bigint") == "bigint"
+    assert layouts.widen("bigint", "double") == "double"
+    assert layouts.widen("double", "string") == "string"
+    assert layouts.widen("timestamp_ntz", "double") == "string"
+    assert layouts.widen(None, "double") == "double"
