@@ -2,7 +2,7 @@
 
     python -m barflow.cli capture-history --messages PATH --out DIR
     python -m barflow.cli history --tables DIR --out DIR
-    python -m barflow.cli archive --lines PATH --root DIR [--prefix bars] [--quarantine DIR]
+    python -m barflow.cli archive (--folder DIR | --lines PATH) --root DIR [--prefix bars] [--quarantine DIR]
     python -m barflow.cli register --root DIR --database DB --name NAME [--prefix P] [--description TEXT]
     python -m barflow.cli download --messages PATH --out DIR
 
@@ -27,7 +27,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     p = sub.add_parser("archive", help="archive downloaded history files by month")
-    p.add_argument("--lines", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folder", help="downloaded or saved history CSV files")
+    source.add_argument("--lines", help="a table of the files' text lines")
     p.add_argument("--root", required=True)
     p.add_argument("--prefix", default="bars")
     p.add_argument("--quarantine")
@@ -51,10 +53,13 @@ def main(argv: list[str] | None = None) -> None:
         from barflow.plans.request_jobs import serve_history_requests
         serve_history_requests(spark, args.tables, args.out).groupBy("request_id").count().show(50)
     elif args.command == "archive":
-        from barflow.plans.archive_jobs import archive_history_files
-        lines = spark.read.schema(HISTORY_LINES).parquet(args.lines)
-        archive_history_files(spark, lines, args.root, args.prefix, args.quarantine) \
-            .orderBy("year", "month").show(1000, truncate=False)
+        from barflow.plans.archive_jobs import archive_csv_folder, archive_history_files
+        if args.folder:
+            manifest = archive_csv_folder(spark, args.folder, args.root, args.prefix, args.quarantine)
+        else:
+            lines = spark.read.schema(HISTORY_LINES).parquet(args.lines)
+            manifest = archive_history_files(spark, lines, args.root, args.prefix, args.quarantine)
+        manifest.orderBy("year", "month").show(1000, truncate=False)
     elif args.command == "register":
         from barflow.sources.catalog import register_table
         register_table(spark, args.root, args.database, args.name, args.prefix, args.description).printSchema()

@@ -64,6 +64,34 @@ def split_frames(messages: DataFrame) -> DataFrame:
             .select("request_id", "seq", "frame_pos", F.col("_parsed")["m"].alias("method"), params.alias("params")))
 
 
+def cut_captures(messages: DataFrame, terminator: str = TERMINATOR, timeout_s: float = TIMEOUT_SECONDS) -> DataFrame:
+    """:func:`assemble_captures`, and what tells whether a capture can still grow.
+
+    ``closed`` says that the terminator or a silence ended it, ``gapless`` that no read
+    is missing up to there (``seq`` counts from 0), and ``last_recv_ts`` when its last read came.
+    """
+    # One grouping removes the copies, orders the reads and cuts them, so payloads move once.
+    reads = messages.groupBy("request_id").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "recv_ts", "symbol", "payload"))).alias("_all"))
+    before = lambda name, i: F.get(name, i - 1)
+    once = reads.select("request_id", F.filter(
+        "_all", lambda r, i: (i == 0) | (r["seq"] != before("_all", i)["seq"])).alias("_reads"))
+    ends = F.transform("_reads", lambda r: r["payload"].contains(terminator))
+    waits = F.transform("_reads", lambda r, i: F.unix_micros(r["recv_ts"]) - F.unix_micros(before("_reads", i)["recv_ts"])
+                        > int(timeout_s * 1_000_000))
+    found = once.select("request_id", "_reads", F.array_position(ends, True).alias("_end"),
+                        F.array_position(waits, True).alias("_late"))
+    complete = (F.col("_end") > 0) & ((F.col("_late") == 0) | (F.col("_end") < F.col("_late")))
+    length = F.when(complete, F.col("_end")).when(F.col("_late") > 0, F.col("_late") - 1).otherwise(F.size("_reads"))
+    kept = found.select("request_id", F.slice("_reads", F.lit(1), length.cast("int")).alias("_kept"),
+                        complete.alias("complete"), (complete | (F.col("_late") > 0)).alias("closed"))
+    raw = F.concat_ws("", F.transform("_kept", lambda r: F.concat(r["payload"], F.lit("\n"))))
+    last = F.element_at("_kept", -1)
+    return kept.select(
+        "request_id", F.col("_kept")[0]["symbol"].alias("symbol"), raw.alias("raw"), F.size("_kept").alias("n_messages"),
+        "complete", "closed", (last["seq"] == F.size("_kept") - 1).alias("gapless"), last["recv_ts"].alias("last_recv_ts"))
+
+
 def assemble_captures(messages: DataFrame, terminator: str = TERMINATOR,
                       timeout_s: float = TIMEOUT_SECONDS) -> DataFrame:
     """Join each request's reads into one capture.
@@ -71,28 +99,11 @@ def assemble_captures(messages: DataFrame, terminator: str = TERMINATOR,
     Per request in ``seq`` order, the capture ends at the first message whose
     payload contains ``terminator`` (kept), or just before a message that
     follows a gap of more than ``timeout_s`` seconds in ``recv_ts`` (a gap of
-    exactly ``timeout_s`` does not end it). Returns ``request_id, symbol,
-    raw, n_messages, complete``; ``raw`` is the kept payloads each followed by
-    a newline.
+    exactly ``timeout_s`` does not end it). Rows that repeat a ``seq`` are copies. Returns
+    ``request_id, symbol, raw, n_messages, complete``; ``raw`` is the kept payloads each
+    followed by a newline.
     """
-    w = Window.partitionBy("request_id").orderBy("seq")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap_us = F.unix_micros("recv_ts") - F.unix_micros(F.lag("recv_ts").over(w))
-    flagged = (dedupe_messages(messages)
-               .withColumn("_term", F.col("payload").contains(terminator))
-               .withColumn("_gap", F.coalesce(gap_us > F.lit(int(timeout_s * 1_000_000)), F.lit(False))))
-    kept = (flagged
-            .withColumn("_term_before", F.coalesce(F.bool_or("_term").over(before), F.lit(False)))
-            .withColumn("_gap_so_far", F.bool_or("_gap").over(upto))
-            .filter(~F.col("_term_before") & ~F.col("_gap_so_far")))
-    grouped = kept.groupBy("request_id").agg(
-        F.min_by("symbol", "seq").alias("symbol"),
-        F.sort_array(F.collect_list(F.struct("seq", "payload"))).alias("_parts"),
-        F.count(F.lit(1)).cast("int").alias("n_messages"),
-        F.bool_or("_term").alias("complete"))
-    raw = F.concat_ws("", F.transform("_parts", lambda p: F.concat(p["payload"], F.lit("\n"))))
-    return grouped.select("request_id", "symbol", raw.alias("raw"), "n_messages", "complete")
+    return cut_captures(messages, terminator, timeout_s).select("request_id", "symbol", "raw", "n_messages", "complete")
 
 
 def first_series_text(raw):
@@ -165,7 +176,12 @@ def decode_history(messages: DataFrame) -> DataFrame:
 
     ``request_id, pos, datetime, symbol, open, high, low, close, volume``.
     """
-    bars = fill_missing_values(decode_first_series(assemble_captures(messages)), sticky=True)
+    return capture_bars(assemble_captures(messages))
+
+
+def capture_bars(captures: DataFrame) -> DataFrame:
+    """:func:`decode_history` of captures that are assembled already."""
+    bars = fill_missing_values(decode_first_series(captures), sticky=True)
     return bars.select("request_id", "pos", "datetime", "symbol", *OHLCV)
 
 

@@ -17,7 +17,7 @@ from barflow.schemas import OHLCV
 from barflow.session import new_run_dir
 from barflow.sources import catalog, history_files
 from barflow.sources.archive import scan_archive, write_monthly_archive as write_archive
-from barflow.sources.csv_files import write_request_histories
+from barflow.sources.csv_files import scan_csv, write_request_histories
 from barflow.sources.layouts import narrowed, stored_columns
 from barflow.sources.tables import read_table
 from barflow.plans.bar_jobs import MONTHLY_MANIFEST_SQL
@@ -76,15 +76,45 @@ def archive_history_files(spark: SparkSession, lines: DataFrame, root: str, pref
         (classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
          .write.mode("overwrite").parquet(quarantine))
     extra = history_files.extra_columns(lines, [*ARCHIVE_COLUMNS, "year", "month"])
-    if extra:  # a catalog table binds by position, so columns of earlier months keep their places
-        stored = [name for name in stored_columns(spark, root) if name not in ARCHIVE_COLUMNS]
-        known = {name.lower() for name in stored}
-        by_key = {name.lower(): column for name, column in extra.items()}
-        extra = ({name: by_key.get(name.lower(), F.lit(None).cast("string")) for name in stored}
-                 | {name: column for name, column in extra.items() if name.lower() not in known})
     valid = classified.filter(F.col("reason").isNull()).select(
         *ARCHIVE_COLUMNS, *[column.alias(name) for name, column in extra.items()])
-    return write_archive(narrowed(valid, extra), root, "datetime", prefix=prefix)
+    return _archive(spark, valid, list(extra), root, prefix)
+
+
+def _archive(spark: SparkSession, valid: DataFrame, extra: list[str], root: str, prefix: str) -> DataFrame:
+    """Archive rows by month, with other columns in their narrowest types behind the usual ones."""
+    if extra:  # a catalog table binds by position, so columns of earlier months keep their places
+        valid = narrowed(valid, extra)
+        known = {name.lower(): name for name in extra}
+        stored = [name for name in stored_columns(spark, root) if name not in ARCHIVE_COLUMNS]
+        valid = valid.select(
+            *ARCHIVE_COLUMNS,
+            *[F.col(known[name.lower()]).alias(name) if name.lower() in known else F.lit(None).cast("string").alias(name) for name in stored],
+            *[name for name in extra if name.lower() not in {other.lower() for other in stored}])
+    return write_archive(valid, root, "datetime", prefix=prefix)
+
+
+def archive_csv_folder(spark: SparkSession, folder: str, root: str, prefix: str = "bars",
+                       quarantine: str | None = None) -> DataFrame:
+    """The archive job for a folder of CSV files: validate them and archive their rows by month.
+
+    Takes downloaded files and saved histories alike, with columns in any order, and
+    keeps all columns. Files without a datetime column are left out; rows with a
+    bad time too. With ``quarantine``, both are written there, as ``files`` and ``rows``.
+    Months in the folder replace those of the archive. Returns the month manifest.
+    """
+    rows, rejected = scan_csv(spark, folder)
+    names = history_files.fitting_names(set(rows.columns) - {"file_path"}, [*ARCHIVE_COLUMNS, "year", "month"])
+    time = history_files.parse_time_text(F.col("datetime"), pattern=history_files.SAVED_TIME_PATTERN)
+    if quarantine:
+        spark.createDataFrame([(file, ",".join(header)) for file, header in rejected.items()], "file_path string, header string") \
+            .write.mode("overwrite").parquet(f"{quarantine}/files")
+        cells = F.to_json(F.struct(*[F.col(f"`{name}`") for name in rows.columns if name != "file_path"]))
+        rows.where(time.isNull()).select("file_path", cells.alias("row")).write.mode("overwrite").parquet(f"{quarantine}/rows")
+    has = lambda name, kind: (F.col(name).try_cast(kind) if name in rows.columns else F.lit(None).cast(kind)).alias(name)
+    valid = rows.select(time.alias("datetime"), has("symbol", "string"), *[has(name, kind) for name, kind in history_files.NUMERIC_COLUMNS.items()],
+                        *[F.col(f"`{written}`").alias(name) for written, name in names.items()]).where("datetime IS NOT NULL")
+    return _archive(spark, valid, list(names.values()), root, prefix)
 
 
 def history_files_to_monthly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

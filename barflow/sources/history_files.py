@@ -10,6 +10,7 @@ per file and broadcast only when a bounded count proves them small.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ NUMERIC_COLUMNS = {"open": "double", "high": "double", "low": "double", "close":
                    "volume": "double", "trades": "bigint"}
 # Accepted time text: date-time 'yyyy-MM-dd HH:mm:ss', or a date alone for midnight.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# Saved histories also have a fraction of the second.
+SAVED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
 MAX_BROADCAST_HEADERS = 1_000_000
 
 
@@ -57,27 +60,33 @@ def history_rows(lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_HEADE
     return joined.select(*cols, header.alias("header"), cells.alias("cells"))
 
 
-def extra_columns(lines: DataFrame, taken: list[str]) -> dict[str, Column]:
-    """The other columns of all readable files: a name for each, and its text in :func:`history_rows`.
+def fitting_names(written: Iterable[str], taken: list[str]) -> dict[str, str]:
+    """A column name for each name that files have beside the usual ones.
 
     Names are made identifiers, and get a trailing underscore while they
-    equal one in ``taken`` or one before, whatever the case. Blank cells are null.
+    equal one in ``taken`` or one before, whatever the case.
+    """
+    used, fitting = {name.lower() for name in taken}, {}
+    for name in sorted(set(written) - {REQUIRED_COLUMN, "symbol", *NUMERIC_COLUMNS}):
+        if name.strip():
+            fitting[name] = re.sub(r"^(?=[0-9])|[^A-Za-z0-9_]", "_", name.strip())
+            while fitting[name].lower() in used:
+                fitting[name] += "_"
+            used.add(fitting[name].lower())
+    return fitting
+
+
+def extra_columns(lines: DataFrame, taken: list[str]) -> dict[str, Column]:
+    """The other columns of all readable files: a fitting name for each, and its text in :func:`history_rows`.
+
+    Blank cells are null.
     """
     headers = lines.filter(F.col("line_no") == 0).select(F.split(F.col("line"), ",", -1).alias("header"))
     names = (headers.filter(F.array_contains("header", REQUIRED_COLUMN))
              .select(F.explode("header").alias("name")).distinct().collect())
-    used = {name.lower() for name in taken}
-    extra = {}
-    for written in sorted({row.name for row in names} - {REQUIRED_COLUMN, "symbol", *NUMERIC_COLUMNS}):
-        if not written.strip():
-            continue
-        name = re.sub(r"^(?=[0-9])|[^A-Za-z0-9_]", "_", written.strip())
-        while name.lower() in used:
-            name += "_"
-        used.add(name.lower())
-        text = _field(F.col("cells"), F.col("header"), written)
-        extra[name] = F.when(F.trim(text) != "", text)
-    return extra
+    text = lambda written: _field(F.col("cells"), F.col("header"), written)
+    return {name: F.when(F.trim(text(written)) != "", text(written))
+            for written, name in fitting_names((row.name for row in names), taken).items()}
 
 
 def files_without_datetime(lines: DataFrame) -> DataFrame:
@@ -87,13 +96,13 @@ def files_without_datetime(lines: DataFrame) -> DataFrame:
             .select("file_name", F.col("line").alias("header")))
 
 
-def parse_time_text(text: Column, strict: bool = False) -> Column:
+def parse_time_text(text: Column, strict: bool = False, pattern: str = TIME_TEXT_PATTERN) -> Column:
     """Time text to ``timestamp_ntz``: date-time or date-only (midnight).
 
     Other formats, blanks and impossible dates give null; with ``strict`` the
     query fails on them instead.
     """
-    parsed = F.when(text.rlike(TIME_TEXT_PATTERN), text.try_cast("timestamp_ntz"))
+    parsed = F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
     if not strict:
         return parsed
     return F.when(text.isNull() | parsed.isNull(),
