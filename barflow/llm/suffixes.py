@@ -4,11 +4,11 @@ A suffix array would bring equal prefixes together by sorting all suffixes.
 Only prefixes of the asked length matter here, so the difference-cover scheme
 for building one is cut down to them:
 
-1. Sample the suffixes whose position modulo 273 is in a difference cover. Any
+1. Sample the suffixes whose position modulo a period is in a difference cover. Any
    two copies of a string have a sampled suffix at the same offset within the
-   first 273 bytes. Sort the samples by what must still be equal from there.
+   first period. Sort the samples by what must still be equal from there.
 2. Samples that tie with a neighbour get longer names, which also cover
-   the 272 bytes before them. Where these tie too, all the suffixes between
+   the rest of a period before them. Where these tie too, all the suffixes between
    are known to repeat.
 3. Merge in the remaining suffixes around tied samples, sort them by
    their prefix of the asked length, and compare neighbours. Of places known to
@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 from barflow.llm.repeats import EARLIER, REPEATED, Windows, covered, find, places, with_found
 from barflow.session import shared_dir
 
-# A difference cover modulo 273: every residue is the difference of two members.
-PERIOD = 273
-COVER = np.array([1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256])
+# Difference covers by period: modulo it, every residue is the difference of two members.
+COVERS = {
+    273: np.array([1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256]),
+    133: np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109]),
+}
+COMPARED = 128  # least bytes by which samples are compared, so that few tie by chance
 AROUND = 16
 WINDOWS = Windows()
 
@@ -40,39 +43,46 @@ def byte_windows(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
     return WINDOWS.at(Windows.BYTES[np.frombuffer(text, np.uint8)], starts, length)
 
 
-def samples(count: int) -> np.ndarray:
+def period_for(length: int) -> int:
+    """The longest period, so the fewest samples, that suits strings of ``length`` bytes."""
+    fitting = [period for period in COVERS if length - period + 1 >= COMPARED]
+    if not fitting:
+        raise ValueError(f"strings of at least {min(COVERS) + COMPARED - 1} bytes are needed")
+    return max(fitting)
+
+
+def samples(count: int, period: int) -> np.ndarray:
     """Sampled positions below ``count``."""
-    all_samples = (np.arange(0, count + PERIOD, PERIOD)[:, None] + COVER).ravel()
+    all_samples = (np.arange(0, count + period, period)[:, None] + COVERS[period]).ravel()
     return all_samples[:np.searchsorted(all_samples, count)]
 
 
 def repeated_bytes(docs: DataFrame, length: int) -> DataFrame:
     """Places from which bytes repeat: starts of repeated strings, and samples with ``AROUND`` set."""
-    if length < PERIOD + 16:
-        raise ValueError(f"strings of at least {PERIOD + 16} bytes are needed")
+    period = period_for(length)
 
     def sampled(row: dict) -> tuple:
         text = (row["text"] or "").encode()
         if len(text) < length:
             return (), (), None
-        starts = samples(len(text) - (length - PERIOD))
-        return starts, byte_windows(text, starts, length - PERIOD + 1), None
+        starts = samples(len(text) - (length - period), period)
+        return starts, byte_windows(text, starts, length - period + 1), None
 
     def longer(row: dict) -> tuple:
         if not row["found"]:
             return (), (), None
         text, (ties, _) = row["text"].encode(), places(row["found"])
-        ties = ties[(ties >= PERIOD - 1) & (ties + length <= len(text))]
-        return ties, byte_windows(text, ties - (PERIOD - 1), length + PERIOD - 1), None
+        ties = ties[(ties >= period - 1) & (ties + length <= len(text))]
+        return ties, byte_windows(text, ties - (period - 1), length + period - 1), None
 
     def remaining(row: dict) -> tuple:
         if not row["found"]:
             return (), (), None
         text, (ties, _), (known, bits) = row["text"].encode(), places(row["found"]), places(row["known"])
         count = len(text) - length + 1
-        near = lambda at: covered(len(text), np.maximum(at - (PERIOD - 1), 0), at - np.maximum(at - (PERIOD - 1), 0) + 1)[:count]
+        near = lambda at: covered(len(text), np.maximum(at - (period - 1), 0), at - np.maximum(at - (period - 1), 0) + 1)[:count]
         starts = np.flatnonzero(near(ties) & ~near(known[bits & EARLIER > 0]))
-        return starts, byte_windows(text, starts, length), (known, np.full(len(known), AROUND))
+        return starts, byte_windows(text, starts, length), (known, AROUND | bits & EARLIER)
 
     shared_dir(docs.sparkSession)
     tied = find(docs, sampled, REPEATED, width=4).checkpoint()
@@ -82,17 +92,25 @@ def repeated_bytes(docs: DataFrame, length: int) -> DataFrame:
     return find(both, remaining, REPEATED)
 
 
-def drop_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def whole_characters(text: bytes, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with every character of ``text`` that loses a byte losing all of them."""
+    starts = np.flatnonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(np.append(starts, len(gone))))
+
+
+def drop_repeated_bytes(docs: DataFrame, min_bytes: int = 400, keep_first: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept``: each text without repeated strings.
 
     Every byte goes that is covered by a string of ``min_bytes`` bytes which
     also starts anywhere else, in the same document or another. Strings never
     cross documents and are judged on the input, so all copies go. ``n_spans``
     counts the removed runs and ``kept`` is binary, since a run may cut a
-    character. Null texts count as empty; rows with equal ``doc_id`` are copies of
+    character. With ``keep_first``, the copy in the smallest ``doc_id``, there the first one, stays, and
+    characters go whole. Null texts count as empty; rows with equal ``doc_id`` are copies of
     each other; rows without one are kept whole; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    period = period_for(min_bytes)
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                         ("kept", pa.binary())])
 
@@ -104,9 +122,12 @@ def drop_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
                 spans = 0
                 if found:
                     at, bits = places(found)
+                    if keep_first:
+                        at, bits = at[bits & EARLIER > 0], bits[bits & EARLIER > 0]
                     around = bits & AROUND > 0
-                    gone = covered(len(text), np.concatenate([at[~around], at[around] - (PERIOD - 1)]),
-                                   np.where(np.arange(len(at)) < (~around).sum(), min_bytes, min_bytes + PERIOD - 1))
+                    gone = covered(len(text), np.concatenate([at[~around], at[around] - (period - 1)]),
+                                   np.where(np.arange(len(at)) < (~around).sum(), min_bytes, min_bytes + period - 1))
+                    gone = whole_characters(text, gone) if keep_first else gone
                     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                     spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 rows.append({"doc_id": doc_id, "n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": spans, "kept": kept})

@@ -19,7 +19,7 @@ from barflow.llm.neighbours import nearest
 from barflow.llm.packing import local_search, pack_documents, packed
 from barflow.llm.quality import quality
 from barflow.llm.substrings import drop_repeated_passages
-from barflow.llm.suffixes import COVER, PERIOD, drop_repeated_bytes
+from barflow.llm.suffixes import COVERS, drop_repeated_bytes
 
 SCHEMA = "doc_id long, text string, n_words string, found string"
 
@@ -71,6 +71,15 @@ def test_chat_round_trip(spark):
     assert got[1].loss_chars == len(r"<\/s> [\\INST] </s")
 
 
+def test_short_lines_that_repeat_everywhere_stay(spark):
+    texts = [f"def {name}():\n    if {name}:\n        {{\n            return '{name}'\n        }}\n\n    }}\n}}\n" for name in ("first", "second")]
+    texts += ["\n".join([f"own {i}", "a line of text that two documents share", "}", f"end {i}"]) for i in range(2)]
+    docs = spark.createDataFrame([(i, text, "a", "b") for i, text in enumerate(texts)], "doc_id long, text string, left string, removed_from string")
+    got = {r.doc_id: r for r in drop_repeated_chunks(docs).collect()}
+    assert [got[i].text for i in range(4)] == [*texts[:3], "own 1\nend 1"]
+    assert (got[3].left, got[3].removed_from, got[3].n_removed_lines) == ("a", "b", 2)
+
+
 def test_line_chunks_keep_their_first_place(spark):
     shared = "\n".join(f"line {i}" for i in range(12))
     docs = spark.createDataFrame([(1, shared), (2, shared), (3, "alone"), (4, None), (None, shared), (5, "alone")], "doc_id long, text string")
@@ -85,7 +94,7 @@ def test_shared_lines_go_from_different_texts(spark):
     own = lambda doc: [f"text {doc} line {rng.random()}" for _ in range(rng.randint(0, 4))]
     texts = [own(i) + rng.choice(passages) + own(i) + rng.choice(passages) + own(i) for i in range(40)] + [["same"] * 5, passages[3][1:3]]
     docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
-    got = {r.doc_id: r for r in drop_repeated_chunks(docs.repartition(3)).collect()}
+    got = {r.doc_id: r for r in drop_repeated_chunks(docs.repartition(3), min_chars=0).collect()}
     seen = set()
     for doc_id, lines in enumerate(texts):
         gone = set()
@@ -136,7 +145,7 @@ def test_repeated_passages(docs, rows):
 
 
 def test_repeated_bytes(docs, rows):
-    assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
+    assert all({(a - b) % period for a in cover for b in cover} == set(range(period)) for period, cover in COVERS.items())
     got = {r.doc_id: r for r in drop_repeated_bytes(docs, 400).collect()}
     texts = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
     seen = {}
