@@ -17,15 +17,27 @@ from barflow.llm.quality import quality
 from barflow.llm.suffixes import drop_repeated_bytes
 from barflow.session import new_run_dir
 
+PASSAGE_BYTES = 290
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return docs.where(quality(F.col("text"))["kept"])
 
 
+def with_whole_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and the whole row, so that a stage's own names never meet those of ``docs``."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
+
+
+def rows_again(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from their whole rows, with ``text`` as it is beside them, where any is left."""
+    return found.where("text != ''").select(*[F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in docs.columns])
+
+
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without chunks of lines that came earlier; those with nothing left go."""
-    return drop_repeated_chunks(docs).where("text != ''").select(*docs.columns)
+    """Documents without passages of lines that came earlier; those with nothing left go."""
+    return rows_again(drop_repeated_chunks(with_whole_rows(docs)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,22 +47,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     kept = near_duplicates(docs).where("component_id = doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
     copies = Window.partitionBy("doc_id").orderBy("text")
-    one_each = (docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
-                .withColumn("copy_number", F.row_number().over(copies)).where("copy_number = 1").select(*docs.columns))
-    return one_each.unionByName(docs.where("doc_id IS NULL"))
+    rows = with_whole_rows(docs)
+    one_each = (rows.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+                .withColumn("copy_number", F.row_number().over(copies)).where("copy_number = 1").drop("copy_number"))
+    return rows_again(one_each.unionByName(rows.where("doc_id IS NULL")), docs)
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the long strings that start elsewhere too; those with nothing left go.
+    """Documents without the passages that came earlier; those with nothing left go.
 
-    Rows without a ``doc_id`` stay as they are.
+    A passage is ``PASSAGE_BYTES`` long or more, about 50 words. Rows without a ``doc_id`` stay as they are.
     """
-    # A removed string can cut a character in two; what is left of it goes as well.
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    kept = drop_repeated_bytes(docs).select(F.col("doc_id").alias("kept_id"), whole.alias("kept_text"))
-    left = (docs.join(kept, F.col("doc_id") == F.col("kept_id")).where("kept_text != ''")
-            .select(*[F.col("kept_text").alias(name) if name == "text" else F.col(name) for name in docs.columns]))
-    return left.unionByName(docs.where("doc_id IS NULL"))
+    kept = drop_repeated_bytes(docs, PASSAGE_BYTES, keep_first=True).select(
+        F.col("doc_id").alias("kept_id"), F.col("kept").cast("string").alias("text"))
+    rows = with_whole_rows(docs)
+    left = rows.drop("text").join(kept, F.col("doc_id") == F.col("kept_id")).drop("kept_id")
+    return rows_again(left.unionByName(rows.where("doc_id IS NULL")), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
