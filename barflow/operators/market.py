@@ -163,3 +163,23 @@ def continuous_contract(ticks: DataFrame, schedule: DataFrame,
     return (joined.withColumn("contract_symbol", F.col("symbol"))
             .withColumn("symbol", F.col("_cont"))
             .drop("_contract", "_cont", "_from", "_to"))
+
+
+def monthly_performance(bars: DataFrame) -> DataFrame:
+    """``symbol, month, n_days, close, volume, growth, volatility, from_peak`` of daily bars.
+
+    ``growth`` is the month's last close divided by that of the symbol's month before. ``volatility`` is the
+    sample deviation of each close divided by the one before it. ``from_peak`` is the
+    least of each close divided by the highest so far in its month. Ratios to 0 don't count.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("datetime")
+    in_month = Window.partitionBy("symbol", "month").orderBy("datetime")
+    ratio = lambda before: F.col("close") / F.nullif(before, F.lit(0.0))
+    months = (
+        bars.withColumn("month", F.trunc("datetime", "month"))
+        .withColumn("_ratio", ratio(F.lag("close").over(by_day))).withColumn("_of_peak", ratio(F.max("close").over(in_month)))
+        .groupBy("symbol", "month").agg(
+            F.count("*").alias("n_days"), F.max_by("close", "datetime").alias("close"), F.sum("volume").alias("volume"),
+            F.stddev_samp("_ratio").alias("volatility"), F.min("_of_peak").alias("from_peak")))
+    growth = ratio(F.lag("close").over(Window.partitionBy("symbol").orderBy("month")))
+    return months.select("symbol", "month", "n_days", "close", "volume", growth.alias("growth"), "volatility", "from_peak")

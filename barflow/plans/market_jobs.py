@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import market
-from barflow.operators.bars import latest_bars, resample_ticks
-from barflow.plans.bar_jobs import TRADES_SQL, tick_bars_sql, trades
+from barflow.operators.bars import latest_bars, resample_all, resample_ticks
+from barflow.plans.bar_jobs import INTERVAL_CODES, TRADES_SQL, tick_bars_sql, trades
 from barflow.schemas import BAR_COLUMNS
 from barflow.sources.tables import read_table
 
@@ -73,6 +73,16 @@ def adjusted_session_5min_bars(spark: SparkSession, tables_dir: str) -> DataFram
     return resample_ticks(_adjusted_session_trades(spark, tables_dir, "regular"), "5").select(*BAR_COLUMNS)
 
 
+def adjusted_bars_all_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars at all thirteen intervals of split-adjusted trades within the regular session."""
+    return resample_all(_adjusted_session_trades(spark, tables_dir, "regular"))
+
+
+def monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instrument and month: growth of the price, how much it varied, and how far it fell from its peak."""
+    return market.monthly_performance(adjusted_daily_bars(spark, tables_dir))
+
+
 def extended_hourly_adjusted_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly bars of split-adjusted trades within the extended session."""
     return resample_ticks(_adjusted_session_trades(spark, tables_dir, "extended"), "1H").select(*BAR_COLUMNS)
@@ -169,4 +179,15 @@ SELECT * FROM ({tick_bars_sql("1D", adjusted_sql(REGULAR_SESSION_TICKS_SQL))})
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY datetime DESC) <= 1500
 """
 
-
+ADJUSTED_BARS_ALL_INTERVALS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{code}' AS interval_code, * FROM ({tick_bars_sql(code, adjusted_sql(REGULAR_SESSION_TICKS_SQL))})" for code in INTERVAL_CODES)
+
+MONTHLY_PERFORMANCE_SQL = f"""
+WITH d AS (SELECT *, CAST(date_trunc('month', datetime) AS DATE) AS month FROM ({ADJUSTED_DAILY_BARS_SQL})),
+r AS (SELECT *, close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY datetime), 0) AS ratio,
+             close / nullif(max(close) OVER (PARTITION BY symbol, month ORDER BY datetime), 0) AS of_peak FROM d),
+m AS (SELECT symbol, month, count(*) AS n_days, arg_max(close, datetime) AS close, sum(volume) AS volume,
+             stddev_samp(ratio) AS volatility, min(of_peak) AS from_peak FROM r GROUP BY symbol, month)
+SELECT symbol, month, n_days, close, volume,
+       close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY month), 0) AS growth, volatility, from_peak FROM m
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,3 +142,37 @@ def scan_flat_archive(spark: SparkSession, root: str, data_schema: T.StructType
     name = F.col("file_name")
     return (df.withColumn("year", F.regexp_extract(name, pattern, 1).cast("int"))
             .withColumn("month", F.regexp_extract(name, pattern, 2)).drop("file_name"))
+
+
+def month_files(spark: SparkSession, root: str, data_schema: T.StructType | None = ARCHIVE_DATA) -> DataFrame:
+    """``year, month, n_files, n_rows, n_unsorted_files`` of the files that an archive stores.
+
+    A file is unsorted if ``(datetime, symbol)`` decreases from one row to the next. Large files are read
+    in several splits; each is checked on its own, and then against the one before it by first and last row.
+    """
+    key = F.struct("datetime", "symbol")
+    rows = scan_archive(spark, root, data_schema=data_schema, hidden=("_metadata.file_path", "_metadata.file_block_start")).select(
+        "year", "month", "file_path", "file_block_start", key.alias("key"), F.monotonically_increasing_id().alias("place"))
+    in_split = Window.partitionBy("year", "month", "file_path", "file_block_start").orderBy("place")
+    splits = (rows.withColumn("falls", F.col("key") < F.lag("key").over(in_split))
+              .groupBy("year", "month", "file_path", "file_block_start").agg(
+                  F.count("*").alias("n_rows"), F.coalesce(F.bool_or("falls"), F.lit(False)).alias("falls"),
+                  F.min_by("key", "place").alias("first"), F.max_by("key", "place").alias("last")))
+    in_file = Window.partitionBy("year", "month", "file_path").orderBy("file_block_start")
+    files = (splits.withColumn("falls", F.col("falls") | F.coalesce(F.col("first") < F.lag("last").over(in_file), F.lit(False)))
+             .groupBy("year", "month", "file_path").agg(F.sum("n_rows").alias("n_rows"), F.bool_or("falls").alias("unsorted")))
+    return files.groupBy("year", "month").agg(
+        F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows"), F.count_if("unsorted").alias("n_unsorted_files"))
+
+
+def compact_months(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Rewrite each month that has several files or an unsorted one as one sorted file; returns those months.
+
+    Other months' files stay as they are. A month is replaced whole or not at all, so after a
+    stop another run does the rest.
+    """
+    untidy = [(m.year, m.month) for m in month_files(spark, root).where("n_files > 1 OR n_unsorted_files > 0").select("year", "month").collect()]
+    if untidy:
+        is_untidy = F.struct("year", "month").isin([F.struct(F.lit(year), F.lit(month)) for year, month in untidy])
+        write_monthly_archive(scan_archive(spark, root, data_schema=None).where(is_untidy), root)
+    return untidy

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -30,10 +31,12 @@ def _normal(value):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.to_pydatetime().replace(tzinfo=None)
+    if type(value) is dt.date:  # DuckDB gives dates as times
+        return dt.datetime.combine(value, dt.time())
     if hasattr(value, "item"):
         return _normal(value.item())
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
-        return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
 
 

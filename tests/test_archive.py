@@ -9,10 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.plans.archive_jobs import archive_history_files
+from barflow.plans.archive_jobs import archive_csv_folder, archive_history_files
 from barflow.sources import catalog, layouts
-from barflow.sources.archive import BAR_DATA, NullTimeError, scan_archive, write_monthly_archive
-from barflow.sources.csv_files import read_history_csv, write_history_csv
+from barflow.sources.archive import BAR_DATA, NullTimeError, compact_months, month_files, scan_archive, \
+    scan_flat_archive, write_monthly_archive
+from barflow.sources.csv_files import MissingColumnError, read_history_csv, scan_csv, write_history_csv, \
+    write_request_histories
 from barflow.sources.history_files import history_bad_rows, parse_history_times, valid_history_rows
 
 BAR_SCHEMA = "datetime timestamp_ntz, symbol string, open double, high double, low double, close double, volume double"
@@ -171,6 +173,73 @@ def test_catalog_register_evolve_and_deprecate(spark, root):
     spark.sql("DROP TABLE test_db.mkt_bars")
 
 
+def test_columns_bind_by_name(spark, root):
+    """Files with reordered, missing and unknown columns, as other programs may write them."""
+    files = {"year=2021/month=01/a.csv": "close,datetime,symbol\n5.5,2021-01-01 00:00:00,EX:A\n",
+             "year=2021/month=02/b.csv": "datetime,symbol,note,close\n2021-02-01 00:00:00,EX:B,hi,7\n", "year=2021/month=02/c.csv": ""}
+    flat = {"2021/bars_2021_01.csv": files["year=2021/month=01/a.csv"], "2021/bars_2021_02.csv": files["year=2021/month=02/b.csv"]}
+    for folder, layout in (("ours", files), ("flat", flat)):
+        for name, text in layout.items():
+            os.makedirs(os.path.dirname(os.path.join(root, folder, name)), exist_ok=True)
+            with open(os.path.join(root, folder, name), "w") as file:
+                file.write(text)
+    want = {("EX:A", None, 5.5, 2021, "01"), ("EX:B", None, 7.0, 2021, "02")}
+    for rows in (scan_archive(spark, f"{root}/ours", data_schema=BAR_DATA), scan_flat_archive(spark, f"{root}/flat", BAR_DATA)):
+        assert {tuple(r) for r in rows.select("symbol", "open", "close", "year", "month").collect()} == want
+    everything = scan_archive(spark, f"{root}/ours", data_schema=None)
+    assert {(r.symbol, r.note) for r in everything.collect()} == {("EX:A", None), ("EX:B", "hi")}
+
+
+def test_registered_files_are_not_opened_again(spark, root, monkeypatch):
+    archive = os.path.join(root, "archive")
+    write_monthly_archive(spark.createDataFrame(ROWS, BAR_SCHEMA), archive)
+    monkeypatch.setattr(layouts, "column_types", lambda *_: pytest.fail("a logged file was read"))
+    monkeypatch.setattr(layouts, "headers", lambda _, paths: {p: pytest.fail("a logged file was opened") for p in paths})
+    assert catalog.discover_columns(spark, archive)[:3] == [("datetime", "timestamp_ntz"), ("symbol", "string"), ("open", "double")]
+
+
+def test_large_months_spread_in_overall_order(spark, root):
+    rows = [(dt.datetime(2021, 1, 1) + dt.timedelta(minutes=i), "EX:HOT", 1.0, 1.0, 1.0, 1.0, 1.0) for i in range(3000)] + ROWS[:1]
+    write_monthly_archive(spark.createDataFrame(rows, BAR_SCHEMA).repartition(3), root, max_rows_per_file=500)
+    report = {(r.year, r.month): tuple(r)[2:] for r in month_files(spark, root, BAR_DATA).collect()}
+    assert report[(2021, "02")] == (1, 1, 0) and report[(2021, "01")][0] >= 5 and report[(2021, "01")][1:] == (3000, 0)
+    names = sorted(os.listdir(os.path.join(root, "year=2021", "month=01")))
+    times = [line for name in names if name.endswith(".csv") for line in open(os.path.join(root, "year=2021", "month=01", name)).read().split("\n")[1:-1]]
+    assert len(times) == 3000 and times == sorted(times)
+
+
+def test_order_is_checked_across_splits_and_months_are_compacted(spark, root):
+    folder = os.path.join(root, "year=2021", "month=01")
+    os.makedirs(folder)
+    lines = [f"2021-01-{1 + i // 1440:02d} {i // 60 % 24:02d}:{i % 60:02d}:00,EX:A" for i in range(4000)]
+    with open(os.path.join(folder, "a.csv"), "w") as file:  # each half is in order, and starts a split of its own
+        file.write("\n".join(["datetime,symbol", *lines[2000:], *lines[:2000]]) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(-(-os.path.getsize(os.path.join(folder, "a.csv")) // 2)))
+    try:
+        assert [tuple(r) for r in month_files(spark, root).collect()] == [(2021, "01", 1, 4000, 1)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert compact_months(spark, root) == [(2021, "01")] and compact_months(spark, root) == []
+    assert [tuple(r) for r in month_files(spark, root).collect()] == [(2021, "01", 1, 4000, 0)]
+
+
+def test_folders_of_csv_files(spark, root):
+    """Saved histories and made-up downloads together; one file has no datetime and one row a bad one."""
+    saved = spark.createDataFrame([(1, 0, *ROWS[0])], "request_id long, pos int, " + BAR_SCHEMA)
+    write_request_histories(saved, f"{root}/in/histories")
+    for name, text in {"a.csv": "vwap,close,datetime,symbol\n1.5,2,2021-03-01,EX:B\n1.5,x,n/a,EX:B\n", "b.csv": "date,close\n2021-01-01,1\n"}.items():
+        with open(f"{root}/in/{name}", "w") as file:
+            file.write(text)
+    archive_csv_folder(spark, f"{root}/in", f"{root}/archive", quarantine=f"{root}/bad")
+    rows = scan_archive(spark, f"{root}/archive", data_schema=None).select("symbol", "close", "vwap", "month").collect()
+    assert {tuple(r) for r in rows} == {("EX:ABC", 12.5, None, "02"), ("EX:B", 2.0, 1.5, "03")}
+    assert [r.header for r in spark.read.parquet(f"{root}/bad/files").collect()] == ["date,close"]
+    assert spark.read.parquet(f"{root}/bad/rows").count() == 1
+    with pytest.raises(MissingColumnError):
+        scan_csv(spark, f"{root}/in", required=("nothing",))
+
+
 def test_widen_ladder():
     assert layouts.widen("int", "bigint") == "bigint"
     assert layouts.widen("bigint", "double") == "double"

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from barflow.functions.symbols import qualify_symbol
 from barflow.operators import market
 from barflow.operators.bars import latest_bars, resample_ticks
-from barflow.operators.requests import history_for_requests, validate_requests
+from barflow.operators.requests import history, history_for_requests, validate_requests
 from barflow.plans import request_jobs
 from barflow.plans.bar_jobs import trades
 from barflow.sources.tables import read_table
@@ -65,7 +66,38 @@ def test_qualify_symbol_cases(spark):
                                  df.schema["contract"].dataType).alias("q"))
     assert [r.q for r in q.collect()] == ["EX:ABC1!", "EX:ABC", "EX:ABC0!", "OTHER:ABC", None]
     bad = spark.createDataFrame([("ABC", "EX", "x")], "symbol string, exchange string, contract string")
-    import pytest
     with pytest.raises(Exception):
         bad.select(qualify_symbol(F.col("symbol"), F.col("exchange"), F.col("contract"),
                                   bad.schema["contract"].dataType)).collect()
+
+
+def test_history_from_arguments_equals_that_of_a_request(spark, sf0001):
+    lookups = {name: read_table(spark, sf0001, name) for name in ("calendars", "splits", "contracts")}
+    ticks = read_table(spark, sf0001, "ticks")
+    for args, qualified in (({"symbol": "ZELQ", "exchange": "NORVA", "n_bars": 1500}, "NORVA:ZELQ"),
+                            ({"symbol": "BRW", "exchange": "KESTA", "contract": 2, "interval": "1H", "extended_session": True}, "KESTA:BRW2!"),
+                            ({"symbol": "KESTA:LMX1!", "contract": 7, "interval": "1W"}, "KESTA:LMX1!")):
+        request = spark.createDataFrame(
+            [(0, qualified, args.get("interval", "1D"), args.get("n_bars", 10), args.get("extended_session", False))],
+            "request_id long, qualified string, interval string, n_bars int, extended boolean").collect()[0]
+        got = {(0, r.datetime): tuple(r)[2:] for r in history(ticks, **args, **lookups).collect()}
+        assert got and got == {key: row[1:] if len(row) > 5 else row for key, row in _one_request_by_hand(spark, sf0001, request).items()}
+    assert history(ticks, "ZELQ").count() == 0
+    for wrong in ({"interval": "1d"}, {"n_bars": 0}, {"contract": "1"}, {"contract": 1}):
+        with pytest.raises(ValueError):
+            history(ticks, "ZELQ", **wrong)
+
+
+def test_trades_are_scanned_once_for_all_requests(spark, sf0001):
+    valid = validate_requests(read_table(spark, sf0001, "history_requests")).filter(F.col("error").isNull())
+    served = history_for_requests(valid, read_table(spark, sf0001, "ticks"), contracts=read_table(spark, sf0001, "contracts"))
+    plan = served._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<trade_id:bigint") == 1
+
+
+def test_coverage_counts_both_sources(spark, sf0001):
+    rows = {r.request_id: r for r in request_jobs.history_request_coverage(spark, sf0001).collect()}
+    served = request_jobs.ticks_to_history(spark, sf0001).groupBy("request_id").agg(F.count("*"), F.max("datetime")).collect()
+    assert len(rows) == read_table(spark, sf0001, "history_requests").count()
+    assert {i: (r.n_trade_bars, r.last_trade_bar) for i, r in rows.items() if r.n_trade_bars} == {r[0]: tuple(r)[1:] for r in served}
+    assert any(r.n_captured_bars for r in rows.values())
