@@ -27,6 +27,7 @@ _SERIES_START = r'(?s)"s"\s*:\s*(\[.*)'
 # An empty array, or an array of objects up to the first "}]".
 _SERIES_ARRAY = r"^(\[\s*\]|\[\s*\{.*?\}\s*\])"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING_OR_BLANKS = rf"({_STRING})|\s+"
 # The text of p after m, up to the end of the frame or to further members with plain values.
 _PARAMS = (rf'(?s)^\{{\s*"m"\s*:\s*{_STRING}\s*,\s*"p"\s*:\s*(.*?)'
            rf'(?:\s*,\s*{_STRING}\s*:\s*(?:{_STRING}|[^\s,"\[\]{{}}]+))*\s*\}}$')
@@ -47,7 +48,7 @@ def split_frames(messages: DataFrame) -> DataFrame:
 
     ``frame_pos`` counts all frames of the payload (heartbeats included);
     frames whose body is not a JSON object with a string member ``m`` give no
-    row. ``params`` is the JSON text of ``p`` (null when absent), as sent for the
+    row. ``params`` is the JSON text of ``p`` without blanks (null when absent), as sent for the
     feed's own member order, else written anew.
     """
     pieces = dedupe_messages(messages).select(
@@ -57,8 +58,11 @@ def split_frames(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(body, "struct<m:string,p:string>", _STRICT_JSON)
     kind = lambda path: F.schema_of_variant(F.variant_get("_json", path, "variant"))
     written_again = F.when(kind("$.p") == "STRING", F.to_json(F.variant_get("_json", "$.p", "variant"))).otherwise(F.col("_parsed")["p"])
-    as_sent = F.regexp_extract(body, _PARAMS, 1)
-    params = F.when(F.col("_parsed")["p"].isNull(), F.lit(None).cast("string")).when(as_sent != "", as_sent).otherwise(written_again)
+    sent = F.regexp_extract(body, _PARAMS, 1)
+    as_sent = F.when(sent.rlike(r"\s"), F.regexp_replace(sent, _STRING_OR_BLANKS, "$1")).otherwise(sent)
+    # The text can run into later members that hold objects; then it is no JSON value.
+    params = (F.when(F.col("_parsed")["p"].isNull(), F.lit(None).cast("string"))
+              .when((sent != "") & F.try_parse_json(F.concat(F.lit("["), sent, F.lit("]"))).isNotNull(), as_sent).otherwise(written_again))
     return (frames.withColumn("_parsed", parsed).withColumn("_json", F.try_parse_json(body))
             .filter(body.startswith("{") & (kind("$.m") == "STRING"))
             .select("request_id", "seq", "frame_pos", F.col("_parsed")["m"].alias("method"), params.alias("params")))

@@ -139,3 +139,13 @@ def test_unusual_frames(spark):
     assert got[:2] == [(0, "timescale_update", '["cs",{"s":"ok"}]'), (1, "du", '"x"')] and len(got) == 3
     bars = decode.decode_first_series(decode.assemble_captures(messages)).collect()
     assert [(bar.pos, bar.open, bar.volume) for bar in bars] == [(0, 1.0, 9.0)]
+
+
+def test_params_are_compact_and_end_with_p(spark):
+    """Made-up frames with blanks, and with members after p."""
+    cases = {'{"m":"x","p":[1,2],"q":{"z":1}}': "[1,2]", '{"m": "x", "p": [1, {"b": "a  b", "a": 1.50}]}': '[1,{"b":"a  b","a":1.50}]',
+             '{"m":"x","p":{"b":1,"a":[]},"t":5}': '{"b":1,"a":[]}', '{"m":"x"}': None}
+    payload = "".join(f"~m~{len(frame)}~m~{frame}" for frame in cases)
+    messages = spark.createDataFrame([(1, "A:B", 0, None, payload)],
+                                     "request_id long, symbol string, seq long, recv_ts timestamp, payload string")
+    assert [row.params for row in decode.split_frames(messages).orderBy("frame_pos").collect()] == list(cases.values())
