@@ -83,13 +83,11 @@ def split_factor_intervals(splits: DataFrame) -> DataFrame:
     return closed.unionByName(last)
 
 
-def adjust_splits(ticks: DataFrame, splits: DataFrame,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Restate prices and sizes on the scale after the latest split.
+def with_split_factor(rows: DataFrame, splits: DataFrame,
+                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Add ``factor``: the product of the ratios of the symbol's splits effective after ``ts``.
 
-    ``factor`` is the product of the ratios of the symbol's splits effective
-    after the trade; price is divided and size multiplied by it. Trades with
-    no later split (or a null time) keep factor 1. Adds column ``factor``.
+    Rows with no later split (or a null time) get factor 1.
     """
     intervals = split_factor_intervals(splits).select(
         F.col("symbol").alias("_split_symbol"), F.col("valid_from").alias("_from"),
@@ -98,14 +96,22 @@ def adjust_splits(ticks: DataFrame, splits: DataFrame,
     cond = ((F.col("symbol") == F.col("_split_symbol"))
             & (F.col("_from").isNull() | (ts >= F.col("_from")))
             & (F.col("_to").isNull() | (ts < F.col("_to"))))
-    joined = ticks.join(bounded_broadcast(intervals, max_broadcast_rows), cond, "left")
-    factor = F.coalesce(F.col("_factor"), F.lit(1.0))
-    return (joined.withColumn("price", F.col("price") / factor)
-            .withColumn("size", F.col("size") * factor)
-            .withColumn("factor", factor)
+    joined = rows.join(bounded_broadcast(intervals, max_broadcast_rows), cond, "left")
+    return (joined.withColumn("factor", F.coalesce(F.col("_factor"), F.lit(1.0)))
             .drop("_split_symbol", "_from", "_to", "_factor"))
 
 
+def adjust_splits(ticks: DataFrame, splits: DataFrame,
+                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Restate prices and sizes on the scale after the latest split.
+
+    Price is divided and size multiplied by the ``factor`` that :func:`with_split_factor` adds.
+    """
+    return (with_split_factor(ticks, splits, max_broadcast_rows)
+            .withColumn("price", F.col("price") / F.col("factor"))
+            .withColumn("size", F.col("size") * F.col("factor")))
+
+
 def ranked_contracts(contracts: DataFrame) -> DataFrame:
     """Contracts numbered ``_i`` = 1, 2, ... per root by (expiry, contract_symbol)."""
     w = Window.partitionBy("root").orderBy("expiry", "contract_symbol")

@@ -100,27 +100,32 @@ def write_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history_csv(spark, path)
 
 
-def _exchange_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def with_exchange_zone(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
+    """Add ``_tz``, the time zone of the exchange in ``symbol``; UTC if it has none."""
     zones = read_table(spark, tables_dir, "calendars").select(F.col("exchange").alias("_ex"), "tz").distinct()
-    return bounded_broadcast(zones, 100_000)
+    joined = df.join(bounded_broadcast(zones, 100_000), exchange_of(df["symbol"]) == F.col("_ex"), "left")
+    return joined.withColumn("_tz", F.coalesce(F.col("tz"), F.lit("UTC"))).drop("_ex", "tz")
 
 
-def _with_zone(df: DataFrame, zones: DataFrame) -> DataFrame:
-    joined = df.join(zones, exchange_of(df["symbol"]) == F.col("_ex"), "left")
-    return joined.withColumn("_tz", F.coalesce(F.col("tz"), F.lit("UTC"))).drop("_ex", "tz")
+def exchange_time_history(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """Decoded history with bars stamped in exchange time; only that of ``requests`` if they are given."""
+    messages = _messages(spark, tables_dir)
+    if requests is not None:
+        messages = messages.join(requests, "request_id", "left_semi")
+    bars = with_exchange_zone(spark, tables_dir, decode.decode_history(messages))
+    return bars.withColumn("datetime", utc_to_zone(F.col("datetime"), F.col("_tz"))).drop("_tz")
 
 
 def epoch_to_exchange_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded bar epochs as UTC wall-clock time and as the exchange's wall-clock time."""
-    raw = _with_zone(decode_first_series(spark, tables_dir), _exchange_zones(spark, tables_dir))
+    raw = with_exchange_zone(spark, tables_dir, decode_first_series(spark, tables_dir))
     return raw.select("request_id", "pos", "epoch", F.col("datetime").alias("datetime_utc"),
                       utc_to_zone(F.col("datetime"), F.col("_tz")).alias("datetime_exchange"))
 
 
 def save_exchange_time_histories(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
     """Decode captures with bars stamped in exchange time; save one CSV per request."""
-    bars = _with_zone(_history(spark, tables_dir), _exchange_zones(spark, tables_dir))
-    local = bars.withColumn("datetime", utc_to_zone(F.col("datetime"), F.col("_tz"))).drop("_tz")
+    local = exchange_time_history(spark, tables_dir)
     local = local.withColumn("year", F.year("datetime")).withColumn("month", month_text(F.col("datetime")))
     local.write.mode("overwrite").parquet(f"{output_dir}/bars")
     out = spark.read.parquet(f"{output_dir}/bars")

@@ -99,10 +99,14 @@ def continuous_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resample_ticks(_continuous(spark, tables_dir, 1), "1D").select(*BAR_COLUMNS)
 
 
+def adjusted_session_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars of split-adjusted trades within the regular session."""
+    return resample_ticks(_adjusted_session_trades(spark, tables_dir, "regular"), "1D").select(*BAR_COLUMNS)
+
+
 def latest_1500_adjusted_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest 1,500 split-adjusted regular-session daily bars of every instrument."""
-    bars = resample_ticks(_adjusted_session_trades(spark, tables_dir, "regular"), "1D")
-    return latest_bars(bars, 1500).select(*BAR_COLUMNS)
+    return latest_bars(adjusted_session_daily_bars(spark, tables_dir), 1500)
 
 
 # ---------------------------------------------------------------------------
