@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
@@ -44,21 +45,22 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.halves: dict[int, tuple[int, ...]] = {}
         self.clear()
 
     def clear(self) -> None:
         # State 0 has read nothing. A state is (token before the window or -1, undecided bytes, last token at each).
+        self.live = [0]  # per state, where the longest suffix starts that begins a longer token
         self.states: list[tuple[int, bytes, tuple[int, ...]]] = [(-1, b"", ())]
         self.numbers = {self.states[0]: 0}
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-        self.ends: list[tuple[int, ...] | None] = [()]
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by 256 * state + byte
 
-    def merged(self, data: bytes) -> list[int]:
-        """Merges by rank, lowest first: the definition that the transducer is compiled from."""
+    def merged(self, data: bytes, limit: int = 1 << 60) -> list[int]:
+        """Merges of ranks under ``limit``, lowest first: the definition that the transducer is compiled from."""
         parts = [data[i:i + 1] for i in range(len(data))]
         while len(parts) > 1:
-            best, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
-            if best == 1 << 60:
+            best, at = min((self.ranks.get(parts[i] + parts[i + 1], limit), i) for i in range(len(parts) - 1))
+            if best >= limit:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[part] for part in parts]
@@ -71,66 +73,90 @@ class Transducer:
         if known is None:
             if len(self.pairs) > 4 * MAX_STATES:
                 self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
+            known = self.pairs[left, right] = self.stay_apart(left, right)
         return known
 
+    def merged_from(self, token: int) -> tuple[int, ...]:
+        """The two tokens that ``token`` is merged from; nothing for a single byte."""
+        found = self.halves.get(token)
+        if found is None:
+            data = self.tokens[token]
+            found = self.halves[token] = tuple(self.merged(data, token)) if len(data) > 1 else ()
+        return found
+
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge ever crosses the border of two neighbours.
+
+        Going back in time, the token at the border that was merged last comes apart first. At every moment
+        the two tokens at the border must have had a better merge, inside ``left`` or ``right``, than with each other.
+        """
+        never = 1 << 60
+        left_until = right_until = never
+        while True:
+            crossing = self.ranks.get(self.tokens[left] + self.tokens[right], never)
+            if crossing < left_until and crossing <= right_until and crossing < never:
+                return False
+            left_parts, right_parts = self.merged_from(left), self.merged_from(right)
+            if left_parts and (left > right or not right_parts):
+                left, left_until = left_parts[-1], left
+            elif right_parts:
+                right, right_until = right_parts[0], right
+            else:
+                return True
+
     def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens that this byte settles."""
         before, window, lasts = self.states[state]
+        live = self.live[state]
         window += bytes((byte,))
-        for start in range(len(window)):
+        # The last token starts inside the suffix that could begin one, or is this byte.
+        for start in range(live, len(window)):
             last = self.ranks.get(window[start:])
             if last is not None and self.follows(lasts[start - 1] if start else before, last):
                 break
         lasts += (last,)
-        # A later token can start no earlier than the longest suffix that begins a longer token.
-        live = next((i for i in range(len(window)) if window[i:] in self.prefixes), len(window))
+        while live < len(window) and window[live:] not in self.prefixes:
+            live += 1
         out = ()
         if live:
-            paths = [self.path(lasts, end) for end in range(live, len(window) + 1)]
-            cut = 0
-            for ends in zip(*paths):
-                if ends[0] > live or ends.count(ends[0]) < len(ends):
-                    break
-                cut = ends[0]
-                out += (lasts[cut - 1],)
+            # Any place from there on may turn out to be a border; what lies before all of them alike is settled.
+            borders = set(range(live, len(window) + 1))
+            while len(borders) > 1:
+                end = max(borders)
+                borders.remove(end)
+                borders.add(end - len(self.tokens[lasts[end - 1]]))
+            cut = borders.pop()
             if cut:
-                before, window, lasts = lasts[cut - 1], window[cut:], lasts[cut:]
+                out = self.path(lasts, cut)
+                before, window, lasts, live = lasts[cut - 1], window[cut:], lasts[cut:], live - cut
         key = (before, window, lasts)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.states)
             self.states.append(key)
-            self.steps.append({})
-            self.ends.append(None)
-        result = self.steps[state][byte] = (number, out)
+            self.live.append(live)
+        result = self.steps[state << 8 | byte] = (number, out)
         return result
 
-    def path(self, lasts: tuple[int, ...], end: int) -> list[int]:
-        """Where the tokens of the encoding up to ``end`` end."""
-        ends = []
+    def path(self, lasts: tuple[int, ...], end: int) -> tuple[int, ...]:
+        """The tokens of the encoding up to ``end``."""
+        out = []
         while end > 0:
-            ends.append(end)
-            end -= len(self.tokens[lasts[end - 1]])
-        return ends[::-1]
-
-    def end(self, state: int) -> tuple[int, ...]:
-        """The tokens that are still open when the input ends."""
-        lasts = self.states[state][2]
-        self.ends[state] = tuple(lasts[end - 1] for end in self.path(lasts, len(lasts)))
-        return self.ends[state]
+            out.append(lasts[end - 1])
+            end -= len(self.tokens[out[-1]])
+        return tuple(out[::-1])
 
     def encode(self, data: bytes) -> list[int]:
         if len(self.states) > MAX_STATES:
             self.clear()
         steps, state, out = self.steps, 0, []
         for byte in data:
-            found = steps[state].get(byte)
+            found = steps.get(state << 8 | byte)
             state, settled = found if found is not None else self.step(state, byte)
             if settled:
                 out += settled
-        last = self.ends[state]
-        out += last if last is not None else self.end(state)
+        lasts = self.states[state][2]
+        out += self.path(lasts, len(lasts))  # the tokens that are still open
         return out
 
 
@@ -141,6 +167,7 @@ class Codec:
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
         self.pieces: dict[str, list[int]] = {}
+        self.digits = {rank: str(rank) for rank in ranks.values()}
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``, each match of the split pattern on its own."""
@@ -190,14 +217,17 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFram
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = worker_codec(path, ranks.value)
+        digits = codec.digits
         for batch in batches:
             rows = []
+            gc.disable()  # the transducer grows by many small tuples without cycles
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = codec.encode(text or "")
                 decoded = hashlib.sha256()
                 for part in codec.decode(ids):
                     decoded.update(part.encode())
-                rows.append((doc_id, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), decoded.hexdigest()))
+                rows.append((doc_id, len(ids), hashlib.sha256(",".join([digits[i] for i in ids]).encode()).hexdigest(), decoded.hexdigest()))
+            gc.enable()
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", "text").mapInPandas(
