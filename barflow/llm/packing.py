@@ -113,14 +113,35 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def learn(self, new: list[str]) -> None:
+        """Remember the ids of new words. Those of letters alone go through the tokenizer as one text.
+
+        Each of them has at least one token that ends a word. If there are more such tokens than
+        words, a word came apart, and all are encoded one by one.
+        """
+        plain = [word for word in new if word.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * (1 + np.flatnonzero(self.ends_word[ids]))
+        if len(ends) == len(plain):
+            data, start = ids.tobytes(), 0
+            for word, end in zip(plain, ends.tolist()):
+                self.words[word] = data[start:end]
+                start = end
+            new = [word for word in new if not word.isalpha()]
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.words[word] = np.array(encoding.ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if len(self.words) > self.MAX_WORDS:
             self.words.clear()
         words, known = text.replace("\n", " ").split(" "), self.words
         new = [word for word in dict.fromkeys(words) if word not in known]
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
+        if new:
+            self.learn(new)
         return b"".join([known[word] for word in words])
 
 
