@@ -14,6 +14,7 @@ partial row per bucket and map task, whatever share of the trades it holds.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from barflow.functions.times import order_key
 from barflow.schemas import BAR_COLUMNS, OHLCV
 
 
+# Trades that one task turns into bars of all intervals. Up to eleven bars come from a trade, and they have to fit in memory.
+TRADES_PER_TASK = 100_000
 TRADE_COLUMNS = ("trade_id", "symbol", "ts", "seq", "price", "size")
 
 
@@ -38,6 +41,20 @@ def dedupe_trades(ticks: DataFrame, columns: Iterable[str] = TRADE_COLUMNS) -> D
     return ticks.select(*columns).distinct()
 
 
+def trades_by_day(ticks: DataFrame, group_cols: Iterable[str] = ("symbol",)) -> DataFrame:
+    """The priced trades with a ``day``, all those of a group's day in one partition.
+
+    Bars of up to a day, grouped by ``group_cols`` and ``day``, then need no further shuffle.
+    Rows that repeat a ``trade_id`` count once; without that column all count.
+    """
+    keys = list(group_cols)
+    columns = [*keys, *[c for c in TRADE_COLUMNS if c in ticks.columns and c not in keys]]
+    priced = ticks.filter(F.col("ts").isNotNull() & F.col("price").isNotNull())
+    parts = max(ticks.sparkSession.sparkContext.defaultParallelism, -(-ticks.count() // TRADES_PER_TASK))
+    placed = priced.select(*columns, F.to_date("ts").alias("day")).repartition(parts, *keys, "day")
+    return dedupe_trades(placed, placed.columns) if "trade_id" in columns else placed
+
+
 def _tick_bar_aggs(price: Column, size: Column, key: Column) -> list[Column]:
     return [
         F.min_by(price, key).alias("open"),
@@ -120,18 +137,35 @@ def rebar_many(bars: DataFrame, source: str, targets: Iterable[str], *,
             .select("interval_code", *keys, F.col("_bucket").alias("datetime"), *OHLCV))
 
 
+def rebar_days(bars: DataFrame, source: str, targets: Iterable[str], *,
+               group_cols: Iterable[str] = ("symbol",)) -> DataFrame:
+    """:func:`rebar_many` of bars placed by :func:`trades_by_day`, which have a ``day``.
+
+    Targets of up to a day are built where the bars are. Only daily bars are shuffled, for weeks and months.
+    """
+    keys, targets = list(group_cols), list(targets)
+    within = [t for t in targets if nests_in(t, "1D")]
+    beyond = [t for t in targets if t not in within]
+    parts = []
+    if within:
+        parts.append(rebar_many(bars, source, within, group_cols=[*keys, "day"]).drop("day"))
+    if beyond:
+        daily = rebar(bars, source, "1D", group_cols=[*keys, "day"])
+        parts.append(rebar_many(daily, "1D", beyond, group_cols=keys))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def resample_all(ticks: DataFrame, intervals: Iterable[str] = INTERVAL_CODES, *,
                  group_cols: Iterable[str] = ("symbol",)) -> DataFrame:
     """Bars at several intervals, tagged with ``interval_code``.
 
-    One-minute bars are aggregated from the trades once, then every
-    requested interval is built from them in one more aggregation
-    (:func:`rebar_many`): two shuffles of the trades' size, whatever the
-    number of intervals.
+    The trades are shuffled once, to their group and day, and copies are dropped there
+    (:func:`trades_by_day`). One-minute bars are aggregated from them, and every requested
+    interval from those (:func:`rebar_days`).
     """
     keys = list(group_cols)
-    minute = resample_ticks(ticks, "1", group_cols=keys)
-    return rebar_many(minute, "1", intervals, group_cols=keys)
+    minute = resample_ticks(trades_by_day(ticks, keys), "1", group_cols=[*keys, "day"])
+    return rebar_days(minute, "1", intervals, group_cols=keys)
 
 
 def latest_bars(bars: DataFrame, n_bars: int = 10, *, key: str = "symbol") -> DataFrame:

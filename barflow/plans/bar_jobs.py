@@ -32,7 +32,7 @@ def bars_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bars_all_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OHLCV bars of every symbol at all thirteen intervals, tagged ``interval_code``."""
-    return resample_all(trades(spark, tables_dir), INTERVAL_CODES)
+    return resample_all(read_table(spark, tables_dir, "ticks"), INTERVAL_CODES)
 
 
 def rebar_from_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
