@@ -75,7 +75,10 @@ def adjusted_session_5min_bars(spark: SparkSession, tables_dir: str) -> DataFram
 
 def adjusted_bars_all_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars at all thirteen intervals of split-adjusted trades within the regular session."""
-    return resample_all(_adjusted_session_trades(spark, tables_dir, "regular"))
+    # Copies stay alike under the filter and the adjustment, and are dropped where the bars are built.
+    printed = market.filter_session(read_table(spark, tables_dir, "ticks").select(*TICK_COLUMNS),
+                                    read_table(spark, tables_dir, "calendars"), "regular")
+    return resample_all(market.adjust_splits(printed, read_table(spark, tables_dir, "splits")))
 
 
 def monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
