@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions.intervals import FIXED_MINUTES, INTERVAL_CODES
 from barflow.operators.archive_rows import monthly_manifest as month_manifest
-from barflow.operators.bars import dedupe_trades, latest_bars as newest_bars, rebar_many, resample_all, resample_ticks
+from barflow.operators.bars import dedupe_trades, latest_bars as newest_bars, rebar_days, resample_all, resample_ticks, \
+    trades_by_day
 from barflow.schemas import BAR_COLUMNS
 from barflow.sources.tables import read_table
 
@@ -37,8 +38,8 @@ def bars_all_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rebar_from_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute bars re-aggregated into 5 and 15 minutes, 1 hour, 1 day, 1 week and 1 month."""
-    minute = resample_ticks(trades(spark, tables_dir), "1")
-    return rebar_many(minute, "1", REBAR_TARGETS)
+    placed = trades_by_day(read_table(spark, tables_dir, "ticks"))
+    return rebar_days(resample_ticks(placed, "1", group_cols=("symbol", "day")), "1", REBAR_TARGETS)
 
 
 def monthly_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import latest_bars, rebar, resample_all, resample_ticks
-from barflow.plans import bar_jobs
+from barflow.plans import bar_jobs, market_jobs
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
@@ -57,6 +58,24 @@ def test_week_starts_monday_and_month_on_first(spark):
                    "45": dt.datetime(2024, 1, 7, 23, 15), "4H": dt.datetime(2024, 1, 7, 20)}
 
 
+def test_repeated_trades_count_once_in_all_intervals(spark):
+    t = dt.datetime(2024, 1, 2, 10)
+    rows = [(1, "X:A", t, 1, 2.0, 5.0), (1, "X:A", t, 1, 2.0, 5.0), (2, "X:A", t, 2, 3.0, 1.0)]
+    df = spark.createDataFrame(rows, "trade_id long, symbol string, ts timestamp_ntz, seq long, price double, size double")
+    assert {r.volume for r in resample_all(df, ["1", "1D", "1M"]).collect()} == {6.0}
+    assert {r.volume for r in resample_all(df.drop("trade_id"), ["1", "1D", "1M"]).collect()} == {11.0}
+
+
+@pytest.mark.parametrize("job", [bar_jobs.bars_all_intervals, market_jobs.adjusted_bars_all_intervals,
+                                 bar_jobs.rebar_from_minute_bars], ids=lambda job: job.__name__)
+def test_bars_of_up_to_a_day_are_built_where_the_trades_are(spark, sf0001, job):
+    within = job(spark, sf0001).filter(~F.col("interval_code").isin("1W", "1M"))
+    plan = within._jdf.queryExecution().executedPlan().toString()
+    shuffled_by = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert any(re.match(r"symbol#\d+, day#\d+", keys) for keys in shuffled_by)
+    assert not any("trade_id" in keys for keys in shuffled_by)
+
+
 def test_rebar_rejects_intervals_that_do_not_nest(spark):
     bars = resample_ticks(_ticks(spark, [("X:A", dt.datetime(2024, 1, 2), 1, 1.0, 1.0)]), "30")
     with pytest.raises(ValueError):
