@@ -224,6 +224,18 @@ def test_order_is_checked_across_splits_and_months_are_compacted(spark, root):
     assert [tuple(r) for r in month_files(spark, root).collect()] == [(2021, "01", 1, 4000, 0)]
 
 
+def test_compaction_opens_each_header_once(spark, root, monkeypatch):
+    folder = os.path.join(root, "year=2021", "month=01")
+    os.makedirs(folder)
+    for name in ("a", "b"):
+        with open(os.path.join(folder, f"{name}.csv"), "w") as file:
+            file.write("datetime,symbol\n2021-01-01 00:00:00,EX:A\n")
+    opened, headers = [], layouts.headers
+    monkeypatch.setattr(layouts, "headers", lambda spark, paths: headers(spark, [opened.append(path) or path for path in paths]))
+    assert compact_months(spark, root) == [(2021, "01")]
+    assert len(opened) == len(set(opened)) == 2
+
+
 def test_folders_of_csv_files(spark, root):
     """Saved histories and made-up downloads together; one file has no datetime and one row a bad one."""
     saved = spark.createDataFrame([(1, 0, *ROWS[0])], "request_id long, pos int, " + BAR_SCHEMA)
