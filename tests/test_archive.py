@@ -236,6 +236,19 @@ def test_compaction_opens_each_header_once(spark, root, monkeypatch):
     assert len(opened) == len(set(opened)) == 2
 
 
+def test_request_histories_are_written_by_several_tasks(spark, root):
+    bars = spark.createDataFrame([(n, 0, *ROWS[0]) for n in range(12)], "request_id long, pos int, " + BAR_SCHEMA)
+    files = lambda: {folder: [f for f in os.listdir(f"{root}/new/{folder}") if f.endswith(".csv")]
+                     for folder in os.listdir(f"{root}/new") if folder.startswith("request_id=")}
+    write_request_histories(bars, f"{root}/new")
+    first = files()
+    assert sorted(first) == sorted(f"request_id={n}" for n in range(12)) and {len(f) for f in first.values()} == {1}
+    assert len({name[:10] for [name] in first.values()}) > 1
+    write_request_histories(bars.where("request_id = 3"), f"{root}/new")
+    again = files()
+    assert {folder for folder in first if again[folder] != first[folder]} == {"request_id=3"} and len(again["request_id=3"]) == 1
+
+
 def test_folders_of_csv_files(spark, root):
     """Saved histories and made-up downloads together; one file has no datetime and one row a bad one."""
     saved = spark.createDataFrame([(1, 0, *ROWS[0])], "request_id long, pos int, " + BAR_SCHEMA)
